@@ -11,8 +11,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.plans import marts, model, profiles, questions, staging
+from larder.plans import marts, model, profiles, quality, questions, staging
 from larder.plans.catalog import RECORDS_TABLE, ProductCatalog
+from larder.plans.warehouse import Warehouse, fact_view, refresh, staged_view, validate
+from larder.session import warehouse_root
 from larder.sources.tables import read_table
 
 
@@ -199,3 +201,131 @@ def category_dimension_drift(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_raw_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records delivered more than once, with their number of copies."""
     return profiles.duplicate_raw_records(_records(spark, folder))
+
+
+# Warehouse tables, refreshes and checks.
+
+
+def _warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, warehouse_root(spark))
+
+
+def _publish(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
+    wh = _warehouse(spark)
+    wh.replace(table, df)
+    return wh.read(table)
+
+
+def stage_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace products_stg (partitioned by month) and return its declared 29 columns."""
+    _publish(spark, "products_stg", _catalog(spark, folder).staged_with_lineage)
+    return staged_view(_warehouse(spark))
+
+
+def dim_main_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace and describe dim_main_category, and return it."""
+    return _publish(spark, "dim_main_category", _catalog(spark, folder).dim_main_category)
+
+
+def fact_products_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace fact_products_current (partitioned by month, described) and return it."""
+    _publish(spark, "fact_products_current", _catalog(spark, folder).fact)
+    return fact_view(_warehouse(spark))
+
+
+def mart_category_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace and describe mart_category_quality, and return it."""
+    return _publish(spark, "mart_category_quality", _catalog(spark, folder).category_mart)
+
+
+def mart_brand_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace and describe mart_brand_quality, and return it."""
+    return _publish(spark, "mart_brand_quality", _catalog(spark, folder).brand_mart)
+
+
+def mart_country_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace and describe mart_country_profile, and return it."""
+    return _publish(spark, "mart_country_profile", _catalog(spark, folder).country_mart)
+
+
+def refresh_warehouse(spark: SparkSession, folder: str, mode: str = "full") -> DataFrame:
+    """Rebuild every warehouse table from the record table; one row count per table."""
+    validate(mode, ["raw"])
+    raw = staging.records_as_raw(_records(spark, folder))
+    return refresh(_warehouse(spark), raw, mode)
+
+
+def refresh_from_stage(spark: SparkSession, folder: str, stages=("fact", "marts"), mode: str = "full") -> DataFrame:
+    """Resume a refresh stopped after the dimensions: run only ``stages`` on the tables left behind."""
+    validate(mode, stages)
+    wh = _warehouse(spark)
+    raw = staging.records_as_raw(_records(spark, folder))
+    refresh(wh, raw, mode, ["raw", "staging", "dimensions"])
+    return refresh(wh, None, mode, stages)
+
+
+def table_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh, then read back the 14 published table and column descriptions."""
+    refresh_warehouse(spark, folder).collect()
+    return _warehouse(spark).descriptions()
+
+
+#: Example of a parameterized question over a warehouse table.
+ADHOC_EXAMPLE_SQL = (
+    "SELECT main_category_en, products_cnt, pct_nutriscore_ab FROM IDENTIFIER(:table) "
+    "WHERE products_cnt >= :min_n ORDER BY products_cnt DESC, main_category_en"
+)
+
+
+def adhoc_sql(
+    spark: SparkSession,
+    folder: str,
+    text: str = ADHOC_EXAMPLE_SQL,
+    args: dict | None = None,
+) -> DataFrame:
+    """Refresh, then run a user's SQL text with named parameters against the warehouse."""
+    wh = _warehouse(spark)
+    refresh_warehouse(spark, folder).collect()
+    params = args if args is not None else {"table": f"{wh.marts_db}.mart_category_quality", "min_n": 1}
+    return wh.sql(text, params)
+
+
+def _checked_tables(spark: SparkSession, folder: str):
+    return quality.ModelTables.from_catalog(_catalog(spark, folder))
+
+
+def check_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of raw, staging, fact and marts as named checks."""
+    return quality.check_row_counts(_checked_tables(spark, folder))
+
+
+def check_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing-key violation counts."""
+    return quality.check_null_keys(_checked_tables(spark, folder))
+
+
+def check_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest modification day of the fact."""
+    return quality.check_date_range(_checked_tables(spark, folder))
+
+
+def check_mart_invariants(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart rows breaking basic invariants."""
+    return quality.check_mart_invariants(_checked_tables(spark, folder))
+
+
+def check_data_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """The data contract as pass/fail rows."""
+    return quality.check_data_contract(_checked_tables(spark, folder))
+
+
+def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart and dimension totals against the fact and staging counts."""
+    return quality.mart_reconciliation(_checked_tables(spark, folder))
+
+
+def acceptance_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh, then run the 19 acceptance checks over the written tables."""
+    wh = _warehouse(spark)
+    refresh_warehouse(spark, folder).collect()
+    return quality.acceptance_checks(spark, wh.databases, quality.ModelTables.from_warehouse(wh))
