@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.plans import marts, model, profiles, quality, questions, staging
+from larder.plans import inventory, marts, model, profiles, quality, questions, staging
 from larder.plans.catalog import RECORDS_TABLE, ProductCatalog
 from larder.plans.warehouse import Warehouse, fact_view, refresh, staged_view, validate
 from larder.session import warehouse_root
@@ -329,3 +329,48 @@ def acceptance_checks(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark)
     refresh_warehouse(spark, folder).collect()
     return quality.acceptance_checks(spark, wh.databases, quality.ModelTables.from_warehouse(wh))
+
+
+# Inventory of landed files, manifests and the object store.
+
+
+def _inventory_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, folder, name) for name in names]
+
+
+def sync_plan(spark: SparkSession, folder: str, mode: str = "full", prune: bool = False) -> DataFrame:
+    """Upload plan of landed files against the object store listing."""
+    landed, store = _inventory_tables(spark, folder, "landed_files", "store_objects")
+    return inventory.sync_plan(landed.select("path", "length"), store, mode, prune)
+
+
+def stale_remote_objects(spark: SparkSession, folder: str, mode: str = "full") -> DataFrame:
+    """Objects under the mode prefix without a landed source file."""
+    landed, store = _inventory_tables(spark, folder, "landed_files", "store_objects")
+    return inventory.stale_remote_objects(landed.select("path", "length"), store, mode)
+
+
+def storage_summary(spark: SparkSession, folder: str, mode: str = "full", prune: bool = False) -> DataFrame:
+    """Objects and bytes per action of the upload plan, and in total."""
+    return inventory.storage_summary(sync_plan(spark, folder, mode, prune))
+
+
+def prefix_storage_summary(spark: SparkSession, folder: str, prefix: str = "raw/food_catalog/") -> DataFrame:
+    """Objects and bytes under a key prefix of the object store."""
+    return inventory.prefix_storage_summary(read_table(spark, folder, "store_objects"), prefix)
+
+
+def manifest_file_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest entries that are missing or have a stale size."""
+    manifest, landed = _inventory_tables(spark, folder, "dump_manifest", "landed_files")
+    return inventory.manifest_file_check(manifest, landed.select("path", "length"))
+
+
+def duplicate_file_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files with byte-identical content."""
+    return inventory.duplicate_file_content(read_table(spark, folder, "landed_files"))
+
+
+def manifest_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries by status and recorded bytes per manifest run."""
+    return inventory.manifest_run_summary(read_table(spark, folder, "dump_manifest"))
