@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.plans import inventory, marts, model, profiles, quality, questions, staging
+from larder.plans import inventory, marts, model, profiles, quality, questions, retrieval, staging
 from larder.plans.catalog import RECORDS_TABLE, ProductCatalog
 from larder.plans.warehouse import Warehouse, fact_view, refresh, staged_view, validate
 from larder.session import warehouse_root
@@ -374,3 +374,48 @@ def duplicate_file_content(spark: SparkSession, folder: str) -> DataFrame:
 def manifest_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Entries by status and recorded bytes per manifest run."""
     return inventory.manifest_run_summary(read_table(spark, folder, "dump_manifest"))
+
+
+# Retrieval over embedded catalog descriptions.
+
+
+def _vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "user_questions"), read_table(spark, folder, "catalog_vectors")
+
+
+def retrieve_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten most similar table descriptions per question."""
+    return retrieval.retrieve(*_vectors(spark, folder), "tables")
+
+
+def retrieve_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Hundred most similar column descriptions per question."""
+    return retrieval.retrieve(*_vectors(spark, folder), "columns")
+
+
+def retrieve_past_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Past questions with cosine similarity of at least 0.9."""
+    return retrieval.retrieve(*_vectors(spark, folder), "past_questions")
+
+
+def retrieve_sql_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten question-and-query examples with similarity of at least 0.7."""
+    return retrieval.retrieve(*_vectors(spark, folder), "sql_pairs")
+
+
+def retrieve_instructions(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten instructions with similarity of at least 0.7."""
+    return retrieval.retrieve(*_vectors(spark, folder), "instructions")
+
+
+def similarity_top_k(
+    spark: SparkSession, folder: str, kinds=None, k: int | None = 10, threshold: float | None = None
+) -> DataFrame:
+    """The k most similar items of chosen kinds per question."""
+    return retrieval.similarity_top_k(*_vectors(spark, folder), kinds, k, threshold)
+
+
+def embedding_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Null, wrong-length and all-zero vectors per table and kind."""
+    questions, items = _vectors(spark, folder)
+    return retrieval.embedding_quality_report(items, questions)
