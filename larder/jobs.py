@@ -15,6 +15,7 @@ from larder.plans import inventory, marts, model, profiles, quality, questions,
 from larder.plans.catalog import RECORDS_TABLE, ProductCatalog
 from larder.plans.warehouse import Warehouse, fact_view, refresh, staged_view, validate
 from larder.session import warehouse_root
+from larder.sources import dump
 from larder.sources.tables import read_table
 
 
@@ -419,3 +420,9 @@ def embedding_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Null, wrong-length and all-zero vectors per table and kind."""
     questions, items = _vectors(spark, folder)
     return retrieval.embedding_quality_report(items, questions)
+
+
+def sample_dump_head(spark: SparkSession, folder: str, mode: str = "sample", n: int | None = None) -> DataFrame:
+    """The first N records in file order: 250,000 for 'sample', 1,500,000 for 'full', or ``n``."""
+    cap = n if n is not None else dump.MODE_ROWS[mode]
+    return dump.head_in_file_order(_records(spark, folder), cap)
