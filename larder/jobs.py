@@ -426,3 +426,25 @@ def sample_dump_head(spark: SparkSession, folder: str, mode: str = "sample", n:
     """The first N records in file order: 250,000 for 'sample', 1,500,000 for 'full', or ``n``."""
     cap = n if n is not None else dump.MODE_ROWS[mode]
     return dump.head_in_file_order(_records(spark, folder), cap)
+
+
+def upsert_current_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every chunk file of the record table as a batch, then return the fact.
+
+    Batches are applied one at a time, each merged into the existing tables;
+    the result equals the fact built from all rows at once.
+    """
+    from larder.plans import incremental
+
+    wh = Warehouse(spark, f"{warehouse_root(spark)}-incremental-{_run_tag()}")
+    raw = staging.records_as_raw(_records(spark, folder))
+    files = [r.source_path for r in raw.select("source_path").distinct().orderBy("source_path").collect()]
+    for source_path in files:
+        incremental.apply_batch(wh, raw, source_path, refresh_marts=(source_path == files[-1]))
+    return fact_view(wh)
+
+
+def _run_tag() -> str:
+    import uuid
+
+    return uuid.uuid4().hex[:8]

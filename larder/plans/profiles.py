@@ -218,3 +218,6 @@ DUPLICATE_RAW_RECORDS_SQL = """
 SELECT source_file, line_no, code, copies FROM (
   SELECT *, count(*) AS copies FROM food_records GROUP BY ALL) WHERE copies >= 2"""
 
+
+#: sample_dump_head (mode sample: the first 250,000 records in file order).
+SAMPLE_DUMP_HEAD_SQL = "SELECT * FROM food_records ORDER BY source_file, line_no LIMIT 250000"

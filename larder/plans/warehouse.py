@@ -83,6 +83,8 @@ class Warehouse:
             return TableSpec(self.raw_db, f"{self.dataset}_products")
         if table == "products_stg":
             return TableSpec(self.stg_db, "products_stg", PARTITION_COLUMN)
+        if table in ("newest_versions", "category_file_counts"):
+            return TableSpec(self.stg_db, table)
         if table == "fact_products_current":
             return TableSpec(self.marts_db, table, PARTITION_COLUMN)
         return TableSpec(self.marts_db, table)
@@ -138,6 +140,20 @@ class Warehouse:
         self.publish_descriptions(table)
         return self.spark.table(spec.qualified).count()
 
+    def append(self, table: str, df: DataFrame) -> None:
+        """Append ``df`` to ``table`` (created on first use), partitioned like the table."""
+        spec = self.spec(table)
+        self.ensure_layers()
+        exists = self.exists(table)
+        writer_df = df.hint("rebalance", spec.partition_by) if spec.partition_by else df
+        writer = writer_df.write.mode("append" if exists else "overwrite").format("parquet")
+        writer = writer.option("path", self.location(spec))
+        if spec.partition_by:
+            writer = writer.partitionBy(spec.partition_by)
+        writer.saveAsTable(spec.qualified)
+        if not exists:
+            self.publish_descriptions(table)
+
     # Descriptions.
 
     def publish_descriptions(self, table: str) -> None:
