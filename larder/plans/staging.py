@@ -38,15 +38,15 @@ RECORD_FILE = "source_file"
 RECORD_LINE = "line_no"
 
 
-def records_as_raw(records: DataFrame) -> DataFrame:
+def records_as_raw(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """View a record table (dump column names) as raw rows.
 
     Renames the dump columns to raw names, and carries the chunk file as
-    ``source_path`` and the line as ``source_line``.
+    ``source_path`` and the line as ``source_line``; ``keep`` columns pass through.
     """
     cols = [F.col(src).alias(raw) for src, raw in SOURCE_TO_RAW]
     return records.select(
-        *cols, F.col(RECORD_FILE).alias("source_path"), F.col(RECORD_LINE).alias(SOURCE_LINE)
+        *cols, F.col(RECORD_FILE).alias("source_path"), F.col(RECORD_LINE).alias(SOURCE_LINE), *keep
     )
 
 
@@ -87,17 +87,18 @@ def time_fields() -> list[Column]:
     ]
 
 
-def stage_with_lineage(raw: DataFrame) -> DataFrame:
+def stage_with_lineage(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staging rows plus ``source_line``, the record's line in its file.
 
-    Input: raw rows with ``source_path`` and, optionally, ``source_line``.
+    Input: raw rows with ``source_path`` and, optionally, ``source_line``;
+    ``keep`` columns pass through after ``source_line``.
     """
     line = F.col(SOURCE_LINE) if SOURCE_LINE in raw.columns else F.lit(None).cast("bigint")
     typed = raw.select(
-        *cleaned_fields(), *typed_fields(), *time_fields(), F.col("source_path"), line.alias(SOURCE_LINE)
+        *cleaned_fields(), *typed_fields(), *time_fields(), F.col("source_path"), line.alias(SOURCE_LINE), *keep
     )
     return typed.where(F.col("product_code").isNotNull() & F.col("product_name").isNotNull()).select(
-        *STAGING_COLUMNS, SOURCE_LINE
+        *STAGING_COLUMNS, SOURCE_LINE, *keep
     )
 
 
