@@ -416,6 +416,13 @@ def similarity_top_k(
     return retrieval.similarity_top_k(*_vectors(spark, folder), kinds, k, threshold)
 
 
+def approx_similarity_top_k(
+    spark: SparkSession, folder: str, kinds=None, k: int = 10, threshold: float | None = None
+) -> DataFrame:
+    """Near-best k items of chosen kinds per question, from a cluster index."""
+    return retrieval.approx_similarity_top_k(*_vectors(spark, folder), kinds, k, threshold)
+
+
 def embedding_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Null, wrong-length and all-zero vectors per table and kind."""
     questions, items = _vectors(spark, folder)

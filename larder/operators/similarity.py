@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.keys import with_dense_id
+from larder.session import ship_package
 
 PAIR_SCHEMA = "question_id bigint, item_id bigint, score double"
 #: Items scored per matrix product inside a task.
@@ -51,16 +52,32 @@ def _best_pairs(scores: np.ndarray, qids: np.ndarray, iids: np.ndarray, k: int |
     return pd.DataFrame({"question_id": qids[cols], "item_id": iids[rows], "score": scores[rows, cols]})
 
 
-def _scorer(broadcast, k: int | None, threshold: float | None):
+def _scorer(broadcast, k: int | None, threshold: float | None, probes=None):
+    """Score item batches against the broadcast queries.
+
+    With ``probes`` (a broadcast boolean matrix, queries x clusters), each
+    item is scored only against the queries that probe its cluster.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         qids, qmat = broadcast.value
+        probe = None if probes is None else probes.value
         pending = []
         for batch in batches:
             for start in range(0, len(batch), ITEM_CHUNK):
                 part = batch.iloc[start:start + ITEM_CHUNK]
                 imat = _unit_rows(np.stack(part["embedding"].to_numpy()))
-                scores = imat @ qmat.T
-                pending.append(_best_pairs(scores, qids, part["item_id"].to_numpy(dtype=np.int64), k, threshold))
+                iids = part["item_id"].to_numpy(dtype=np.int64)
+                if probe is None:
+                    pending.append(_best_pairs(imat @ qmat.T, qids, iids, k, threshold))
+                    continue
+                clusters = part["cluster"].to_numpy()
+                for c in np.unique(clusters):
+                    rows = clusters == c
+                    cols = np.nonzero(probe[:, c])[0]
+                    if cols.size == 0:
+                        continue
+                    scores = imat[rows] @ qmat[cols].T
+                    pending.append(_best_pairs(scores, qids[cols], iids[rows], k, threshold))
         if pending:
             found = pd.concat(pending, ignore_index=True)
             if k is not None:
@@ -102,22 +119,13 @@ def cosine_top_k(
     if k is None and threshold is None:
         raise ValueError("give k, threshold or both")
     spark = queries.sparkSession
-    per_query = dim * 8 + 8
-    slice_size = max(1, max_broadcast_bytes // per_query)
+    ship_package(spark)
     n_queries = queries.count()
     if n_queries == 0:
         return spark.createDataFrame([], PAIR_SCHEMA + ", rank int")
     items = items.select("item_id", "embedding")
-    if n_queries <= slice_size:
-        slices = [queries]
-    else:
-        numbered = with_dense_id(queries, [F.col("question_id").asc()], "_n")
-        slices = [
-            numbered.where((F.col("_n") > lo) & (F.col("_n") <= lo + slice_size)).drop("_n")
-            for lo in range(0, n_queries, slice_size)
-        ]
     found = None
-    for block in slices:
+    for block in _query_slices(queries, n_queries, dim, max_broadcast_bytes):
         rows = block.select("question_id", "embedding").collect()
         qids = np.array([r.question_id for r in rows], dtype=np.int64)
         qmat = _unit_rows([r.embedding for r in rows])
@@ -125,3 +133,130 @@ def cosine_top_k(
         part = items.mapInPandas(_scorer(broadcast, k, threshold), PAIR_SCHEMA)
         found = part if found is None else found.unionByName(part)
     return _rank(found, k)
+
+
+def _query_slices(queries: DataFrame, n_queries: int, dim: int, max_broadcast_bytes: int) -> list[DataFrame]:
+    slice_size = max(1, max_broadcast_bytes // (dim * 8 + 8))
+    if n_queries <= slice_size:
+        return [queries]
+    numbered = with_dense_id(queries, [F.col("question_id").asc()], "_n")
+    return [
+        numbered.where((F.col("_n") > lo) & (F.col("_n") <= lo + slice_size)).drop("_n")
+        for lo in range(0, n_queries, slice_size)
+    ]
+
+
+def approx_cosine_top_k(
+    queries: DataFrame,
+    items: DataFrame,
+    k: int = 10,
+    threshold: float | None = None,
+    dim: int = 1024,
+    clusters: int | None = None,
+    candidates_per_k: int = 8,
+    guaranteed_score: float = 0.9,
+    max_clusters: int = 4096,
+    seed: int = 7,
+    refine: bool = True,
+    slack: float = 0.0,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Near-best ``k`` items per query with a cluster index (inverted file).
+
+    Items are clustered with Spark ML's k-means under cosine distance.  For a
+    query ``q`` and a cluster with unit centroid ``m`` and radius ``r`` (the
+    largest angle of a member to ``m``), no member scores above
+    ``cos(max(0, angle(q, m) - r))``.  Each query probes clusters in
+    decreasing order of that bound until they hold ``candidates_per_k * k``
+    items, and also every cluster whose bound reaches ``guaranteed_score``
+    (so every pair scoring at least that is found) -- but never a cluster
+    whose bound is below ``threshold``.
+
+    With ``refine``, a second round probes every other cluster whose bound is
+    at least the query's current k-th score plus ``slack``.  With ``slack`` 0
+    no skipped cluster can hold a better item, so the result equals the exact
+    search while clusters that cannot contribute are never scored; a positive
+    ``slack`` trades recall for less work.  Returned scores are always exact.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    if k <= 0:
+        raise ValueError(f"k must be positive, got {k}")
+    spark = queries.sparkSession
+    ship_package(spark)
+    n_items = items.count()
+    n_queries = queries.count()
+    if n_items == 0 or n_queries == 0:
+        return spark.createDataFrame([], PAIR_SCHEMA + ", rank int")
+    n_clusters = clusters or int(min(max_clusters, max(1, round(n_items ** 0.5))))
+    n_clusters = max(1, min(n_clusters, n_items))
+    unit = F.transform("embedding", lambda x: x.cast("double"))
+    with_vec = items.select("item_id", "embedding", array_to_vector(unit).alias("_vec"))
+    model = KMeans(k=n_clusters, distanceMeasure="cosine", seed=seed, featuresCol="_vec",
+                   predictionCol="cluster", maxIter=20).fit(with_vec)
+    centers = _unit_rows(model.clusterCenters())
+    assigned = model.transform(with_vec).select("item_id", "embedding", "cluster")
+
+    centers_b = spark.sparkContext.broadcast(centers)
+
+    def closeness(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        m = centers_b.value
+        for batch in batches:
+            if len(batch) == 0:
+                continue
+            imat = _unit_rows(np.stack(batch["embedding"].to_numpy()))
+            c = batch["cluster"].to_numpy()
+            yield pd.DataFrame({"cluster": c, "cos": np.einsum("ij,ij->i", imat, m[c])})
+
+    stats = (
+        assigned.mapInPandas(closeness, "cluster int, cos double")
+        .groupBy("cluster")
+        .agg(F.min("cos").alias("min_cos"), F.count(F.lit(1)).alias("size"))
+        .collect()
+    )
+    radius = np.zeros(len(centers))
+    sizes = np.zeros(len(centers), dtype=np.int64)
+    for row in stats:
+        radius[row.cluster] = np.arccos(np.clip(row.min_cos, -1.0, 1.0))
+        sizes[row.cluster] = row.size
+
+    found = None
+    for block in _query_slices(queries, n_queries, dim, max_broadcast_bytes):
+        rows = block.select("question_id", "embedding").collect()
+        qids = np.array([r.question_id for r in rows], dtype=np.int64)
+        qmat = _unit_rows([r.embedding for r in rows])
+        angle = np.arccos(np.clip(qmat @ centers.T, -1.0, 1.0))
+        bound = np.cos(np.maximum(0.0, angle - radius[None, :]))
+        bound[:, sizes == 0] = -np.inf
+        order = np.argsort(-bound, axis=1)
+        covered = np.cumsum(sizes[order], axis=1)
+        budget = candidates_per_k * k
+        take = np.zeros_like(bound, dtype=bool)
+        first_enough = (covered < budget).sum(axis=1)
+        for qi in range(len(qids)):
+            take[qi, order[qi, : first_enough[qi] + 1]] = True
+        take |= bound >= guaranteed_score
+        if threshold is not None:
+            take &= bound >= threshold
+        take[:, sizes == 0] = False
+        q_b = spark.sparkContext.broadcast((qids, qmat))
+        first = assigned.mapInPandas(
+            _scorer(q_b, k, threshold, spark.sparkContext.broadcast(take)), PAIR_SCHEMA
+        ).checkpoint(eager=True)
+        part = first
+        if refine:
+            # Clusters whose bound could still beat a query's current k-th score.
+            kth = {r.question_id: r.score for r in _rank(first, k).where(F.col("rank") == k).collect()}
+            floor = np.array([kth.get(int(qid), -np.inf) for qid in qids]) + slack
+            more = (bound >= floor[:, None]) & ~take
+            if threshold is not None:
+                more &= bound >= threshold
+            more[:, sizes == 0] = False
+            if more.any():
+                second = assigned.mapInPandas(
+                    _scorer(q_b, k, threshold, spark.sparkContext.broadcast(more)), PAIR_SCHEMA
+                )
+                part = first.unionByName(second)
+        found = part if found is None else found.unionByName(part)
+    return _rank(found, k)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.vectors import EMBEDDING_DIM, is_usable_vector, is_zero_vector
-from larder.operators.similarity import cosine_top_k
+from larder.operators.similarity import approx_cosine_top_k, cosine_top_k
 
 KINDS = ("table", "column", "past_question", "sql_pair", "instruction")
 
@@ -49,6 +49,21 @@ def similarity_top_k(
     return cosine_top_k(usable_questions(questions), usable_items(items, kinds), k=k, threshold=threshold)
 
 
+def approx_similarity_top_k(
+    questions: DataFrame,
+    items: DataFrame,
+    kinds: Iterable[str] | None = None,
+    k: int = 10,
+    threshold: float | None = None,
+    candidates_per_k: int = 8,
+) -> DataFrame:
+    """Near-best ``k`` items per question from a cluster index; scores are exact cosines."""
+    return approx_cosine_top_k(
+        usable_questions(questions), usable_items(items, kinds), k=k, threshold=threshold,
+        candidates_per_k=candidates_per_k,
+    )
+
+
 def retrieve(questions: DataFrame, items: DataFrame, preset: str) -> DataFrame:
     """One of the assistant's retrieval presets (see ``PRESETS``)."""
     kind, k, threshold = PRESETS[preset]

@@ -58,3 +58,29 @@ def warehouse_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return f"{shared_dir(spark)}/larder-warehouse"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``larder`` package importable in executor Python workers.
+
+    Jobs with Arrow-batched Python tasks (``mapInPandas``) call this once per
+    session; the package is zipped and distributed with ``addPyFile``, the
+    same as ``--py-files`` on submission.  A session that already ships it
+    (or runs with it installed) is left alone.
+    """
+    import os
+    import zipfile
+
+    flag = "larder.package.shipped"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="larder-pyfiles-"), "larder.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(flag, "true")

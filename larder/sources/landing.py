@@ -15,6 +15,8 @@ import pandas as pd
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.session import ship_package
+
 CHUNK_BYTES = 1 << 20
 
 LISTING_SCHEMA = "path string, size_bytes bigint"
@@ -68,6 +70,7 @@ def with_checksums(listing: DataFrame, root: str, tasks: int | None = None) -> D
     default parallelism) so large folders hash in parallel.
     """
     spark = listing.sparkSession
+    ship_package(spark)
     n = tasks or spark.sparkContext.defaultParallelism
     return listing.repartition(n).mapInPandas(
         _sha256_batches(root), f"{LISTING_SCHEMA}, sha256 string"
