@@ -62,7 +62,7 @@ def range_rule_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_brands_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct brands per category of current products."""
-    return marts.approx_distinct_brands_per_category(_catalog(spark, folder).fact)
+    return marts.approx_distinct_brands_per_category(_catalog(spark, folder).fact_rows)
 
 
 # Business questions.
@@ -125,38 +125,38 @@ def demo_top_brands(spark: SparkSession, folder: str, min_n: int = 50, k: int =
 
 def grade_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Products and percentage of all products per Nutri-Score grade."""
-    return questions.grade_distribution(_catalog(spark, folder).fact)
+    return questions.grade_distribution(_catalog(spark, folder).fact_rows)
 
 
 def nova_grade_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Processing level x grade counts and means, long form."""
-    return questions.nova_grade_matrix(_catalog(spark, folder).fact)
+    return questions.nova_grade_matrix(_catalog(spark, folder).fact_rows)
 
 
 def freshness_snapshot(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     """The most recent modification days of current products."""
-    return questions.freshness_snapshot(_catalog(spark, folder).fact, k)
+    return questions.freshness_snapshot(_catalog(spark, folder).fact_rows, k)
 
 
 def grade_label_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Products per grade with the grade dimension's label and rank."""
     cat = _catalog(spark, folder)
-    return questions.grade_label_breakdown(cat.fact, cat.dim_nutriscore)
+    return questions.grade_label_breakdown(cat.fact_rows, cat.dim_nutriscore)
 
 
 def environmental_grade_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Products, percentage and mean score per environmental grade."""
-    return questions.environmental_grade_distribution(_catalog(spark, folder).fact)
+    return questions.environmental_grade_distribution(_catalog(spark, folder).fact_rows)
 
 
 def country_grade_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Products per (country, grade) with the share of the country."""
-    return questions.country_grade_distribution(_catalog(spark, folder).fact)
+    return questions.country_grade_distribution(_catalog(spark, folder).fact_rows)
 
 
 def category_country_matrix(spark: SparkSession, folder: str, min_n: int = 1) -> DataFrame:
     """Products and A/B share per (category, country) pair."""
-    return questions.category_country_matrix(_catalog(spark, folder).fact, min_n)
+    return questions.category_country_matrix(_catalog(spark, folder).fact_rows, min_n)
 
 
 # Profiles.
@@ -169,12 +169,12 @@ def parse_failure_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_nutrient_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Remaining nutrient means and full-panel coverage per category."""
-    return profiles.category_nutrient_profile(_catalog(spark, folder).fact)
+    return profiles.category_nutrient_profile(_catalog(spark, folder).fact_rows)
 
 
 def brand_freshness(spark: SparkSession, folder: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
     """Newest modification day and stale share per brand."""
-    return profiles.brand_freshness(_catalog(spark, folder).fact, cutoff)
+    return profiles.brand_freshness(_catalog(spark, folder).fact_rows, cutoff)
 
 
 def busiest_product_codes(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -190,13 +190,13 @@ def version_history_profile(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_partition_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Staged versions and current products per modification month."""
     cat = _catalog(spark, folder)
-    return profiles.monthly_partition_profile(cat.staged, cat.fact)
+    return profiles.monthly_partition_profile(cat.staged, cat.fact_rows)
 
 
 def category_dimension_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Dimension categories that no current product uses."""
     cat = _catalog(spark, folder)
-    return profiles.category_dimension_drift(cat.dim_main_category, cat.fact)
+    return profiles.category_dimension_drift(cat.dim_main_category, cat.fact_rows)
 
 
 def duplicate_raw_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,7 +230,7 @@ def dim_main_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_products_current(spark: SparkSession, folder: str) -> DataFrame:
     """Replace fact_products_current (partitioned by month, described) and return it."""
-    _publish(spark, "fact_products_current", _catalog(spark, folder).fact)
+    _publish(spark, "fact_products_current", _catalog(spark, folder).fact_rows)
     return fact_view(_warehouse(spark))
 
 

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans import marts, model, staging
-from larder.schema import STAGING_COLUMNS
+from larder.schema import FACT_COLUMNS, STAGING_COLUMNS
 from larder.sources.tables import read_table
 
 RECORDS_TABLE = "food_records"
@@ -63,14 +63,27 @@ class ProductCatalog:
     def fact(self) -> DataFrame:
         return model.fact_products_current(self.current_with_lineage, self.dim_main_category)
 
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        """The fact's rows without ``category_id``, for work that does not read the id.
+
+        The dimension lookup is a many-to-one left join on a unique key, so it
+        neither adds nor drops rows; skipping it spares the dimension build
+        (an aggregation and a distributed numbering) for the marts and the
+        questions asked of them.
+        """
+        return self.current_with_lineage.where(model.within_ranges()).select(
+            *[c for c in FACT_COLUMNS if c != "category_id"]
+        )
+
     @cached_property
     def category_mart(self) -> DataFrame:
-        return marts.category_quality(self.fact)
+        return marts.category_quality(self.fact_rows)
 
     @cached_property
     def brand_mart(self) -> DataFrame:
-        return marts.brand_quality(self.fact)
+        return marts.brand_quality(self.fact_rows)
 
     @cached_property
     def country_mart(self) -> DataFrame:
-        return marts.country_profile(self.fact)
+        return marts.country_profile(self.fact_rows)
