@@ -455,3 +455,18 @@ def _run_tag() -> str:
     import uuid
 
     return uuid.uuid4().hex[:8]
+
+
+def late_version_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source file, versions older than one an earlier file already delivered."""
+    return profiles.late_version_profile(_catalog(spark, folder).staged)
+
+
+def zero_padded_code_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes that collide with another product's code once zero-padded."""
+    return profiles.zero_padded_code_collisions(_catalog(spark, folder).staged)
+
+
+def nutrient_plausibility_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative, above-100 g and NaN values of the unchecked nutrients of current products."""
+    return profiles.nutrient_plausibility_report(_catalog(spark, folder).fact_rows)

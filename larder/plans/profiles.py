@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import is_blank, parse_timestamp
@@ -219,5 +219,88 @@ SELECT source_file, line_no, code, copies FROM (
   SELECT *, count(*) AS copies FROM food_records GROUP BY ALL) WHERE copies >= 2"""
 
 
-#: sample_dump_head (mode sample: the first 250,000 records in file order).
-SAMPLE_DUMP_HEAD_SQL = "SELECT * FROM food_records ORDER BY source_file, line_no LIMIT 250000"
+def late_version_profile(staged: DataFrame) -> DataFrame:
+    """Per source file: staged versions, dated ones, and late ones.
+
+    A dated version is late when an earlier file (in binary path order)
+    already delivered a newer version of the same product.  Built from a
+    per-(product, file) aggregate, a running maximum over each product's
+    files (one row per file it appears in), and a many-to-one join back.
+    """
+    ts = F.col("last_modified_ts")
+    per_file = staged.groupBy("product_code", "source_path").agg(F.max(ts).alias("_file_max"))
+    earlier = Window.partitionBy("product_code").orderBy("source_path").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_file.select("product_code", "source_path", F.max("_file_max").over(earlier).alias("_prior_max"))
+    joined = staged.select("product_code", "source_path", ts).join(prior, ["product_code", "source_path"], "left")
+    late = ts.isNotNull() & (ts < F.col("_prior_max"))
+    return joined.groupBy("source_path").agg(
+        F.count(F.lit(1)).alias("staged_versions"),
+        F.count(ts).alias("dated_versions"),
+        F.count_if(late).alias("late_versions"),
+        share(late).alias("late_share"),
+    )
+
+
+#: Length of a full barcode; shorter all-digit codes may have lost leading zeros.
+FULL_CODE_LENGTH = 13
+
+
+def zero_padded_code_collisions(staged: DataFrame) -> DataFrame:
+    """Short all-digit codes whose zero-padded form is another staged code."""
+    codes = staged.groupBy("product_code").agg(F.count(F.lit(1)).alias("versions"))
+    short = codes.where(F.col("product_code").rlike(f"^[0-9]{{1,{FULL_CODE_LENGTH - 1}}}$")).select(
+        F.col("product_code").alias("short_code"),
+        F.lpad("product_code", FULL_CODE_LENGTH, "0").alias("padded_code"),
+        F.col("versions").alias("short_versions"),
+    )
+    padded = codes.select(F.col("product_code").alias("padded_code"), F.col("versions").alias("padded_versions"))
+    return short.join(padded, "padded_code").select("short_code", "padded_code", "short_versions", "padded_versions")
+
+
+def nutrient_plausibility_report(fact: DataFrame) -> DataFrame:
+    """Per nutrient the range rules leave unchecked: values, negative, above 100 g and NaN counts."""
+    aggs, entries = [], []
+    for i, name in enumerate(REMAINING_NUTRIENTS):
+        v = F.col(name)
+        aggs += [
+            F.count(v).alias(f"n{i}"),
+            F.count_if(v < 0).alias(f"neg{i}"),
+            F.count_if(~F.isnan(v) & (v > 100)).alias(f"hi{i}"),
+            F.count_if(F.isnan(v)).alias(f"nan{i}"),
+        ]
+        entries.append(F.struct(
+            F.lit(name).alias("nutrient"), F.col(f"n{i}").alias("values"), F.col(f"neg{i}").alias("negative"),
+            F.col(f"hi{i}").alias("above_100"), F.col(f"nan{i}").alias("nan_values"),
+        ))
+    return fact.agg(*aggs).select(F.inline(F.array(*entries)))
+
+
+#: late_version_profile.
+LATE_VERSION_PROFILE_SQL = f"""
+SELECT s.source_path, count(*) AS staged_versions, count(s.last_modified_ts) AS dated_versions,
+       count(*) FILTER (WHERE s.last_modified_ts < p.prior_max) AS late_versions,
+       avg(CASE WHEN s.last_modified_ts < p.prior_max THEN 1.0 ELSE 0.0 END)::DOUBLE AS late_share
+FROM ({STAGE_PRODUCTS_SQL}) s
+LEFT JOIN (SELECT product_code, source_path,
+                  max(file_max) OVER (PARTITION BY product_code ORDER BY source_path
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+           FROM (SELECT product_code, source_path, max(last_modified_ts) AS file_max
+                 FROM ({STAGE_PRODUCTS_SQL}) x GROUP BY 1, 2)) p
+  ON s.product_code = p.product_code AND s.source_path = p.source_path
+GROUP BY s.source_path"""
+
+#: zero_padded_code_collisions.
+ZERO_PADDED_CODE_COLLISIONS_SQL = f"""
+WITH codes AS (SELECT product_code, count(*) AS versions FROM ({STAGE_PRODUCTS_SQL}) s GROUP BY 1)
+SELECT a.product_code AS short_code, b.product_code AS padded_code, a.versions AS short_versions,
+       b.versions AS padded_versions
+FROM codes a JOIN codes b ON lpad(a.product_code, 13, '0') = b.product_code
+WHERE regexp_full_match(a.product_code, '[0-9]{{1,12}}')"""
+
+#: nutrient_plausibility_report.
+NUTRIENT_PLAUSIBILITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS nutrient, count({n}) AS values, count(*) FILTER (WHERE {n} < 0) AS negative, "
+    f"count(*) FILTER (WHERE NOT isnan({n}) AND {n} > 100) AS above_100, "
+    f"count(*) FILTER (WHERE isnan({n})) AS nan_values FROM ({FACT_PRODUCTS_CURRENT_SQL}) f"
+    for n in REMAINING_NUTRIENTS
+)

@@ -143,3 +143,7 @@ def ingest_dump(
     return target
 
 
+
+
+#: Reference SQL (DuckDB): the first 250,000 records in file order (mode 'sample').
+SAMPLE_DUMP_HEAD_SQL = "SELECT * FROM food_records ORDER BY source_file, line_no LIMIT 250000"

@@ -57,6 +57,10 @@ CASES = [
     ("monthly_partition_profile", jobs.monthly_partition_profile, profiles.MONTHLY_PARTITION_PROFILE_SQL, False),
     ("category_dimension_drift", jobs.category_dimension_drift, profiles.CATEGORY_DIMENSION_DRIFT_SQL, False),
     ("duplicate_raw_records", jobs.duplicate_raw_records, profiles.DUPLICATE_RAW_RECORDS_SQL, False),
+    ("late_version_profile", jobs.late_version_profile, profiles.LATE_VERSION_PROFILE_SQL, False),
+    ("zero_padded_code_collisions", jobs.zero_padded_code_collisions, profiles.ZERO_PADDED_CODE_COLLISIONS_SQL, False),
+    ("nutrient_plausibility_report", jobs.nutrient_plausibility_report,
+     profiles.NUTRIENT_PLAUSIBILITY_REPORT_SQL, False),
 ]
 
 
