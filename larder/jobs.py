@@ -230,7 +230,7 @@ def dim_main_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_products_current(spark: SparkSession, folder: str) -> DataFrame:
     """Replace fact_products_current (partitioned by month, described) and return it."""
-    _publish(spark, "fact_products_current", _catalog(spark, folder).fact_rows)
+    _publish(spark, "fact_products_current", _catalog(spark, folder).fact)
     return fact_view(_warehouse(spark))
 
 
@@ -443,7 +443,8 @@ def upsert_current_fact(spark: SparkSession, folder: str) -> DataFrame:
     """
     from larder.plans import incremental
 
-    wh = Warehouse(spark, f"{warehouse_root(spark)}-incremental-{_run_tag()}")
+    tag = _run_tag()
+    wh = Warehouse(spark, f"{warehouse_root(spark)}-incremental-{tag}", dataset=f"food_catalog_upsert_{tag}")
     raw = staging.records_as_raw(_records(spark, folder))
     files = [r.source_path for r in raw.select("source_path").distinct().orderBy("source_path").collect()]
     for source_path in files:

@@ -100,11 +100,31 @@ class Warehouse:
     # Tables.
 
     def exists(self, table: str) -> bool:
+        """Whether ``table`` exists in this warehouse (its folder), attaching it if needed.
+
+        A table registered under the same name but at another folder (another
+        warehouse in the same session) is detached first; its files stay.
+        """
         spec = self.spec(table)
         if self.spark.catalog.tableExists(spec.qualified):
-            return True
+            if self._registered_location(spec) == self._normalized(self.location(spec)):
+                return True
+            self.spark.sql(f"DROP TABLE {spec.qualified}")
         return self._reattach(spec)
 
+    def _registered_location(self, spec: TableSpec) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {spec.qualified}").collect()
+        for row in rows:
+            if row.col_name == "Location":
+                return self._normalized(row.data_type)
+        return ""
+
+    def _normalized(self, path: str) -> str:
+        jvm = self.spark._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return str(fs.makeQualified(hadoop_path).toString()).rstrip("/")
+
     def _reattach(self, spec: TableSpec) -> bool:
         """Register a table whose files exist but which this session does not know."""
         path = self.location(spec)
