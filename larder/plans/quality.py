@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from larder.functions import is_blank
 from larder.operators import violation_count
-from larder.plans.model import within_ranges
+from larder.plans import _sql as _ref
+from larder.plans.marts import MART_BRAND_QUALITY_SQL, MART_CATEGORY_QUALITY_SQL, MART_COUNTRY_PROFILE_SQL
+from larder.plans.model import (
+    CURRENT_VERSIONS_SQL,
+    DIM_MAIN_CATEGORY_SQL,
+    FACT_PRODUCTS_CURRENT_SQL,
+    within_ranges,
+)
+from larder.plans.staging import STAGE_PRODUCTS_SQL
 from larder.schema import STAGING_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -198,3 +206,108 @@ def mart_reconciliation(t: ModelTables) -> DataFrame:
         pair("fact_category_ids", fact_rows, t.fact.agg(F.count("category_id"))),
     ]
     return _union(rows).withColumn("passed", F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)))
+
+
+# Reference SQL (DuckDB) over ``food_records``.
+
+
+def _violations(cond: str) -> str:
+    return f"CAST(sum(CASE WHEN {cond} THEN 1 ELSE 0 END) AS BIGINT)"
+
+
+_COUNTS = [
+    ("raw_products_count", "food_records"),
+    ("stg_products_count", f"({STAGE_PRODUCTS_SQL})"),
+    ("fact_products_count", f"({FACT_PRODUCTS_CURRENT_SQL})"),
+    ("mart_category_quality_count", f"({MART_CATEGORY_QUALITY_SQL})"),
+    ("mart_brand_quality_count", f"({MART_BRAND_QUALITY_SQL})"),
+    ("mart_country_profile_count", f"({MART_COUNTRY_PROFILE_SQL})"),
+]
+
+#: check_row_counts.
+CHECK_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, count(*) AS value FROM {source} t" for name, source in _COUNTS
+)
+
+_BLANK_CODE = f"{_ref.blank_to_null('product_code')} IS NULL"
+
+#: check_null_keys.
+CHECK_NULL_KEYS_SQL = f"""
+SELECT 'raw_key_nulls' AS check_name,
+       {_violations(f"{_ref.blank_to_null('code')} IS NULL OR {_ref.blank_to_null('product_name')} IS NULL")} AS value
+FROM food_records
+UNION ALL SELECT 'stg_last_modified_date_nulls', {_violations('last_modified_date IS NULL')} FROM ({STAGE_PRODUCTS_SQL}) s
+UNION ALL SELECT 'stg_last_modified_month_nulls', {_violations('last_modified_month IS NULL')} FROM ({STAGE_PRODUCTS_SQL}) s
+UNION ALL SELECT 'fact_product_code_nulls', {_violations(_BLANK_CODE)} FROM ({FACT_PRODUCTS_CURRENT_SQL}) f"""
+
+#: check_date_range.
+CHECK_DATE_RANGE_SQL = f"""
+SELECT 'fact_date_range' AS check_name, min(last_modified_date) AS min_last_modified_date,
+       max(last_modified_date) AS max_last_modified_date
+FROM ({FACT_PRODUCTS_CURRENT_SQL}) f"""
+
+#: check_mart_invariants.
+CHECK_MART_INVARIANTS_SQL = f"""
+SELECT 'mart_category_non_positive_products_rows' AS check_name, {_violations('products_cnt <= 0')} AS value
+FROM ({MART_CATEGORY_QUALITY_SQL}) m
+UNION ALL SELECT 'mart_brand_negative_sugar_rows', {_violations('avg_sugars_100g < 0')} FROM ({MART_BRAND_QUALITY_SQL}) m
+UNION ALL SELECT 'mart_country_negative_products_rows', {_violations('products_cnt <= 0')}
+FROM ({MART_COUNTRY_PROFILE_SQL}) m"""
+
+_RANGES = " AND ".join(
+    f"({n} IS NULL OR (NOT isnan(CAST({n} AS DOUBLE)) AND {n} BETWEEN {lo} AND {hi}))"
+    for n, lo, hi in [("energy_kcal_100g", 0, 9000), ("sugars_100g", 0, 100), ("salt_100g", 0, 100), ("nova_group", 1, 4)]
+)
+_COMPARED = [c for c in (
+    "product_code product_name brand_name main_category_en primary_country_en nutriscore_grade nutriscore_score "
+    "nova_group energy_kcal_100g fat_100g saturated_fat_100g carbohydrates_100g sugars_100g fiber_100g "
+    "proteins_100g salt_100g sodium_100g additives_n ingredients_text serving_quantity completeness unique_scans_n "
+    "environmental_score_grade environmental_score_score no_nutrition_data last_modified_ts last_modified_date "
+    "last_modified_month"
+).split()]
+
+#: check_data_contract.
+CHECK_DATA_CONTRACT_SQL = f"""
+WITH fact AS ({FACT_PRODUCTS_CURRENT_SQL}), cur AS ({CURRENT_VERSIONS_SQL}), stg AS ({STAGE_PRODUCTS_SQL}),
+checks AS (
+  SELECT 'fact_missing_keys' AS check_name,
+         CAST(count(*) FILTER (WHERE product_code IS NULL OR product_name IS NULL) AS BIGINT) AS value FROM fact
+  UNION ALL SELECT 'fact_duplicate_codes', CAST(count(*) - count(DISTINCT product_code) AS BIGINT) FROM fact
+  UNION ALL SELECT 'fact_not_latest', CAST(count(*) AS BIGINT) FROM fact f
+    WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE {' AND '.join(f'f.{c} IS NOT DISTINCT FROM c.{c}' for c in _COMPARED)})
+  UNION ALL SELECT 'fact_range_violations', CAST(count(*) FILTER (WHERE NOT ({_RANGES})) AS BIGINT) FROM fact
+  UNION ALL SELECT 'stg_missing_keys',
+         CAST(count(*) FILTER (WHERE product_code IS NULL OR product_name IS NULL) AS BIGINT) FROM stg)
+SELECT check_name, value, value = 0 AS passed FROM checks
+UNION ALL
+SELECT 'marts_min_rows', m, m > 0 FROM (
+  SELECT CAST(least((SELECT count(*) FROM ({MART_CATEGORY_QUALITY_SQL}) a), (SELECT count(*) FROM ({MART_BRAND_QUALITY_SQL}) b),
+                    (SELECT count(*) FROM ({MART_COUNTRY_PROFILE_SQL}) c)) AS BIGINT) AS m)"""
+
+#: mart_reconciliation.
+MART_RECONCILIATION_SQL = f"""
+WITH fact AS ({FACT_PRODUCTS_CURRENT_SQL}),
+pairs AS (
+  SELECT 'category_mart_total' AS check_name, (SELECT count(*) FROM fact) AS expected,
+         (SELECT sum(products_cnt) FROM ({MART_CATEGORY_QUALITY_SQL}) m) AS actual
+  UNION ALL SELECT 'brand_mart_total', (SELECT count(*) FROM fact), (SELECT sum(products_cnt) FROM ({MART_BRAND_QUALITY_SQL}) m)
+  UNION ALL SELECT 'country_mart_total', (SELECT count(*) FROM fact),
+         (SELECT sum(products_cnt) FROM ({MART_COUNTRY_PROFILE_SQL}) m)
+  UNION ALL SELECT 'dimension_source_rows', (SELECT count(*) FROM ({STAGE_PRODUCTS_SQL}) s),
+         (SELECT sum(source_rows) FROM ({DIM_MAIN_CATEGORY_SQL}) d)
+  UNION ALL SELECT 'fact_category_ids', (SELECT count(*) FROM fact), (SELECT count(category_id) FROM fact))
+SELECT check_name, CAST(expected AS BIGINT) AS expected, CAST(actual AS BIGINT) AS actual,
+       coalesce(expected = actual, false) AS passed FROM pairs"""
+
+_LAYERS = ["catalog_raw_exists", "catalog_warehouse_exists", "schema_raw_ext_exists", "schema_stg_exists",
+           "schema_marts_exists"]
+
+#: acceptance_checks (after a refresh, the five layers exist).
+ACCEPTANCE_CHECKS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{n}' AS check_name, true AS passed, CAST(NULL AS BIGINT) AS value, "
+     f"CAST(NULL AS DATE) AS min_last_modified_date, CAST(NULL AS DATE) AS max_last_modified_date" for n in _LAYERS]
+    + [f"SELECT check_name, NULL, value, NULL, NULL FROM ({sql}) x"
+       for sql in (CHECK_ROW_COUNTS_SQL, CHECK_NULL_KEYS_SQL)]
+    + [f"SELECT check_name, NULL, NULL, min_last_modified_date, max_last_modified_date FROM ({CHECK_DATE_RANGE_SQL}) x"]
+    + [f"SELECT check_name, NULL, value, NULL, NULL FROM ({CHECK_MART_INVARIANTS_SQL}) x"]
+)

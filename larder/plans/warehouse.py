@@ -272,3 +272,34 @@ def fact_view(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("fact_products_current").select(*FACT_COLUMNS)
 
 
+
+
+
+def _refresh_counts_sql() -> tuple[str, str]:
+    from larder.plans.marts import MART_BRAND_QUALITY_SQL, MART_CATEGORY_QUALITY_SQL, MART_COUNTRY_PROFILE_SQL
+    from larder.plans.model import DIM_MAIN_CATEGORY_SQL, FACT_PRODUCTS_CURRENT_SQL
+    from larder.plans.staging import STAGE_PRODUCTS_SQL
+
+    later = [
+        ("fact_products_current", f"({FACT_PRODUCTS_CURRENT_SQL})"),
+        ("mart_category_quality", f"({MART_CATEGORY_QUALITY_SQL})"),
+        ("mart_brand_quality", f"({MART_BRAND_QUALITY_SQL})"),
+        ("mart_country_profile", f"({MART_COUNTRY_PROFILE_SQL})"),
+    ]
+    every = [
+        ("raw", "food_records"),
+        ("products_stg", f"({STAGE_PRODUCTS_SQL})"),
+        ("dim_nutriscore", "(SELECT * FROM range(6))"),
+        ("dim_main_category", f"({DIM_MAIN_CATEGORY_SQL})"),
+    ] + later
+
+    def union(parts):
+        return "\nUNION ALL\n".join(
+            f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {src} t" for name, src in parts
+        )
+
+    return union(every), union(later)
+
+
+#: Reference SQL (DuckDB): refresh_warehouse and refresh_from_stage (fact and marts) row counts.
+REFRESH_WAREHOUSE_SQL, REFRESH_FROM_STAGE_SQL = _refresh_counts_sql()
