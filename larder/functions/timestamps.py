@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import trim_ws
 
-ISO_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-EPOCH_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-SPACED_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?$"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+SPACED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+#: Characters of epoch text: sign, digits and one decimal point.
+EPOCH_CHARS = "+-0123456789."
 
 #: Epoch milliseconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.999.
 MIN_EPOCH_MILLIS = -62135596800000
@@ -35,28 +36,32 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _wall_clock(text: Column, pattern: str) -> Column:
-    """``date time[.fff]`` rebuilt from a matching text, fraction cut to 3 digits."""
-    date = F.regexp_extract(text, pattern, 1)
-    clock = F.regexp_extract(text, pattern, 2)
-    fraction = F.substring(F.regexp_extract(text, pattern, 3), 1, 4)
-    return F.concat(date, F.lit(" "), clock, fraction).try_cast("timestamp_ntz")
+def _to_millis(ts: Column) -> Column:
+    """Cut a ``timestamp_ntz`` to whole milliseconds, without any time zone."""
+    micros = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
+    return F.timestamp_add("MICROSECOND", -(micros % F.lit(1000)), ts)
 
 
 def _from_epoch(text: Column) -> Column:
-    millis = F.round(text.try_cast("decimal(38,6)") * F.lit(1000), 0)
+    seconds = F.when((F.length(text) > 0) & (F.translate(text, EPOCH_CHARS, "") == ""), text.try_cast("decimal(38,18)"))
+    millis = F.round(seconds * F.lit(1000), 0)
     in_range = millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
     origin = F.lit(EPOCH_DATE + " 00:00:00").cast("timestamp_ntz")
     return F.when(in_range, F.timestamp_add("MILLISECOND", millis.cast("bigint"), origin))
 
 
 def parse_timestamp(c: Column | str) -> Column:
-    """First successful reading of the text as a ``timestamp_ntz``, else NULL."""
+    """First successful reading of the text as a ``timestamp_ntz``, else NULL.
+
+    The pattern check admits only the accepted text forms; the cast then
+    validates the calendar (``02-30`` fails) and, for ISO text, drops the
+    offset while keeping the wall-clock time.
+    """
     t = trim_ws(c)
     return F.coalesce(
-        F.when(t.rlike(ISO_PATTERN), _wall_clock(t, ISO_PATTERN)),
-        F.when(t.rlike(EPOCH_PATTERN), _from_epoch(t)),
-        F.when(t.rlike(SPACED_PATTERN), _wall_clock(t, SPACED_PATTERN)),
+        F.when(t.rlike(ISO_PATTERN), _to_millis(t.try_cast("timestamp_ntz"))),
+        _from_epoch(t),
+        F.when(t.rlike(SPACED_PATTERN), _to_millis(t.try_cast("timestamp_ntz"))),
     )
 
 

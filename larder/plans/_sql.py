@@ -55,7 +55,7 @@ def parse_timestamp(expr: str) -> str:
             f" || substr(regexp_extract({t}, '{pattern}', 3), 1, 4) AS TIMESTAMP)"
         )
 
-    millis = f"round(TRY_CAST({t} AS DECIMAL(38,6)) * 1000)"
+    millis = f"round(TRY_CAST({t} AS DECIMAL(38,18)) * 1000)"
     epoch = (
         f"(CASE WHEN {millis} BETWEEN -62135596800000 AND 253402300799999 "
         f"THEN TIMESTAMP '1970-01-01 00:00:00' + to_milliseconds(CAST({millis} AS BIGINT)) END)"
