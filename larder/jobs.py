@@ -16,7 +16,7 @@ from larder.plans.catalog import RECORDS_TABLE, ProductCatalog
 from larder.plans.warehouse import Warehouse, fact_view, refresh, staged_view, validate
 from larder.session import warehouse_root
 from larder.sources import dump
-from larder.sources.tables import read_table
+from larder.sources.tables import read_table, spread
 
 
 def _catalog(spark: SparkSession, folder: str) -> ProductCatalog:
@@ -24,7 +24,7 @@ def _catalog(spark: SparkSession, folder: str) -> ProductCatalog:
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, RECORDS_TABLE)
+    return spread(read_table(spark, folder, RECORDS_TABLE))
 
 
 # Record-level cleaning and typing.
@@ -113,9 +113,9 @@ def gold_best_countries(spark: SparkSession, folder: str, min_n: int = 200, k: i
     return questions.gold_best_countries(_catalog(spark, folder).country_mart, min_n, k)
 
 
-def demo_top_categories(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The ten largest categories with A/B share and mean sugar."""
-    return questions.demo_top_categories(_catalog(spark, folder).category_mart, k)
+def demo_top_categories(spark: SparkSession, folder: str, k: int = 10, all_columns: bool = False) -> DataFrame:
+    """The ten largest categories with A/B share and mean sugar (or every mart column)."""
+    return questions.demo_top_categories(_catalog(spark, folder).category_mart, k, all_columns)
 
 
 def demo_top_brands(spark: SparkSession, folder: str, min_n: int = 50, k: int = 10) -> DataFrame:
@@ -292,7 +292,7 @@ def adhoc_sql(
 
 
 def _checked_tables(spark: SparkSession, folder: str):
-    return quality.ModelTables.from_catalog(_catalog(spark, folder))
+    return quality.ModelTables.from_catalog(_catalog(spark, folder).materialized())
 
 
 def check_row_counts(spark: SparkSession, folder: str) -> DataFrame:

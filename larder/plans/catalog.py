@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans import marts, model, staging
 from larder.schema import FACT_COLUMNS, STAGING_COLUMNS
-from larder.sources.tables import read_table
+from larder.session import shared_dir
+from larder.sources.tables import read_table, spread
 
 RECORDS_TABLE = "food_records"
 
@@ -33,7 +34,19 @@ class ProductCatalog:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "ProductCatalog":
         """Model over ``<folder>/food_records.parquet``."""
-        return cls.from_records(read_table(spark, folder, RECORDS_TABLE))
+        return cls.from_records(spread(read_table(spark, folder, RECORDS_TABLE)))
+
+    def materialized(self) -> "ProductCatalog":
+        """This model with staging and current versions written once to the shared folder.
+
+        For jobs that read them several times (the checks): every later table
+        is derived from the two checkpoints instead of from the raw scan.
+        """
+        shared_dir(self.spark)
+        copy = ProductCatalog(self.spark, self.raw)
+        copy.__dict__["staged_with_lineage"] = self.staged_with_lineage.checkpoint(eager=True)
+        copy.__dict__["current_with_lineage"] = model.current_versions(copy.staged_with_lineage).checkpoint(eager=True)
+        return copy
 
     @cached_property
     def staged_with_lineage(self) -> DataFrame:

@@ -95,9 +95,9 @@ def gold_best_countries(country_mart: DataFrame, min_n: int = 200, k: int = 20)
     return _rank(country_mart, COUNTRY, _by_ab_share(), cols, k, min_n)
 
 
-def demo_top_categories(category_mart: DataFrame, k: int = 10) -> DataFrame:
-    """The k largest categories with A/B share and mean sugar."""
-    cols = [CATEGORY, "products_cnt", "pct_nutriscore_ab", "avg_sugars_100g"]
+def demo_top_categories(category_mart: DataFrame, k: int = 10, all_columns: bool = False) -> DataFrame:
+    """The k largest categories with A/B share and mean sugar (or every mart column)."""
+    cols = category_mart.columns if all_columns else [CATEGORY, "products_cnt", "pct_nutriscore_ab", "avg_sugars_100g"]
     return _rank(category_mart, CATEGORY, _by_size(), cols, k)
 
 

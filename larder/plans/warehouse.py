@@ -209,6 +209,21 @@ class Warehouse:
         return self.spark.sql(text, args=dict(args or {}))
 
 
+def smoke_test(warehouse: Warehouse) -> DataFrame:
+    """Create a one-column table, insert one literal row and read it back.
+
+    A quick check that the namespaces accept writes and reads.
+    """
+    warehouse.ensure_layers()
+    name = f"{warehouse.marts_db}.smoke_test"
+    warehouse.spark.sql(f"DROP TABLE IF EXISTS {name}")
+    warehouse.spark.sql(
+        f"CREATE TABLE {name} (name STRING) USING parquet LOCATION '{warehouse.root}/{warehouse.marts_db}/smoke_test'"
+    )
+    warehouse.spark.sql(f"INSERT INTO {name} VALUES ('test-name')")
+    return warehouse.spark.table(name)
+
+
 def validate(mode: str, stages: Iterable[str]) -> list[str]:
     """Check the mode and stage names before anything is written; return stages in run order."""
     if mode not in MODES:

@@ -12,3 +12,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     projections read only the columns they use.
     """
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer tasks than cores.
+
+    A large table arrives in many splits and is returned unchanged; a small
+    one stored as a single row group (one split, one task) is repartitioned
+    round-robin so the row-wise cleaning that follows uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -74,3 +74,15 @@ def test_refresh_validates_before_writing(spark, scratch):
 
     with pytest.raises(MissingTableError, match="products_stg"):
         refresh(wh, None, stages=["fact"])
+
+
+def test_smoke_table_round_trip(spark, scratch):
+    from larder.plans.warehouse import smoke_test
+
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), dataset="smoke")
+    assert [tuple(r) for r in smoke_test(wh).collect()] == [("test-name",)]
+
+
+def test_demo_variant_returns_every_mart_column(spark, sf_small):
+    wide = jobs.demo_top_categories(spark, sf_small, all_columns=True)
+    assert len(wide.columns) == 9 and wide.count() == 10

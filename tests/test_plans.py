@@ -22,11 +22,11 @@ def test_newest_version_limits_each_map_task_before_the_shuffle(spark, sf_small)
     partial = plan.index("row_number(), 1, Partial")
     final = plan.index("row_number(), 1, Final")
     assert partial < final
-    # The partial limit sits below (before) the hash exchange on the product code.
+    # The shuffle on the product code sits between the final and the partial
+    # limit, so each map task sends at most one row per product.
     lines = tree.splitlines()
-    exchange_at = max(i for i, line in enumerate(lines) if "Exchange" in line)
-    limit_at = max(i for i, line in enumerate(lines) if "WindowGroupLimit" in line)
-    assert limit_at > exchange_at
+    final_at, partial_at = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line][:2]
+    assert any("Exchange" in line for line in lines[final_at:partial_at])
 
 
 def test_rankings_use_take_ordered(spark, sf_small):
