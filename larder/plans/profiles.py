@@ -140,10 +140,27 @@ def category_dimension_drift(dim: DataFrame, fact: DataFrame) -> DataFrame:
     return dim.join(used, "main_category_en", "left_anti").select("category_id", "main_category_en", "source_rows")
 
 
+def row_fingerprint(df: DataFrame) -> list:
+    """Two independent hashes of every column plus a NULL mask (96 bits in all).
+
+    Spark's hashes skip NULL inputs, so the mask keeps ("x", NULL) and
+    (NULL, "x") apart.
+    """
+    cols = [F.col(c) for c in df.columns]
+    mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    return [F.xxhash64(mask, *cols).alias("_h64"), F.hash(mask, *cols).alias("_h32")]
+
+
 def duplicate_raw_records(records: DataFrame) -> DataFrame:
-    """Records that occur two or more times, equal in every column (NULLs equal)."""
+    """Records that occur two or more times, equal in every column (NULLs equal).
+
+    Rows are grouped by file, line, code and a 96-bit fingerprint of the whole
+    row, so only those keys and partial counts cross the shuffle instead of
+    entire rows.
+    """
     return (
-        records.groupBy(*records.columns)
+        records.select("source_file", "line_no", "code", *row_fingerprint(records))
+        .groupBy("source_file", "line_no", "code", "_h64", "_h32")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("source_file", "line_no", "code", "copies")

@@ -243,3 +243,14 @@ def test_sync_plan_cases(spark):
     assert (summary.objects, summary.bytes) == (4, 19)
     with pytest.raises(ValueError):
         inventory.sync_plan(landed, store, mode="bogus")
+
+
+def test_duplicates_need_equal_rows_including_null_positions(spark):
+    from larder.plans.profiles import duplicate_raw_records
+
+    # Made-up rows for the test: the first pair differ only in which field is NULL.
+    schema = "code string, product_name string, brands string, source_file string, line_no bigint"
+    rows = [("1", None, "x", "f", 2), ("1", "x", None, "f", 2), ("2", "a", "b", "f", 3), ("2", "a", "b", "f", 3),
+            ("2", "a", "b", "f", 3), (None, None, None, "g", 4), (None, None, None, "g", 4)]
+    got = sorted(tuple(r) for r in duplicate_raw_records(spark.createDataFrame(rows, schema)).collect())
+    assert got == [("f", 3, "2", 3), ("g", 4, None, 2)]
