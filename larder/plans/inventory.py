@@ -114,16 +114,18 @@ def stale_remote_objects(
 
 
 def storage_summary(plan: DataFrame) -> DataFrame:
-    """Objects and bytes per plan action, plus a TOTAL row over all actions."""
-    return (
-        plan.rollup("action")
-        .agg(F.count(F.lit(1)).alias("objects"), F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("bytes"))
-        .select(
-            F.coalesce(F.col("action"), F.lit("TOTAL")).alias("action"),
-            F.col("objects").cast("bigint"),
-            F.col("bytes").cast("bigint"),
-        )
-    )
+    """Objects and bytes per plan action, plus a TOTAL row over all actions.
+
+    The TOTAL row is a global aggregate, so an empty plan still reports it
+    (0 objects, 0 bytes).
+    """
+    measures = [
+        F.count(F.lit(1)).cast("bigint").alias("objects"),
+        F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+    ]
+    per_action = plan.groupBy("action").agg(*measures)
+    total = plan.agg(*measures).select(F.lit("TOTAL").alias("action"), "objects", "bytes")
+    return per_action.unionByName(total)
 
 
 def prefix_storage_summary(store_objects: DataFrame, prefix: str = "raw/food_catalog/") -> DataFrame:

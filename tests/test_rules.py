@@ -254,3 +254,24 @@ def test_duplicates_need_equal_rows_including_null_positions(spark):
             ("2", "a", "b", "f", 3), (None, None, None, "g", 4), (None, None, None, "g", 4)]
     got = sorted(tuple(r) for r in duplicate_raw_records(spark.createDataFrame(rows, schema)).collect())
     assert got == [("f", 3, "2", 3), ("g", 4, None, 2)]
+
+
+def test_storage_summary_reports_a_total_for_an_empty_plan(spark):
+    empty = spark.createDataFrame([], "object_key string, size_bytes bigint, action string")
+    assert [tuple(r) for r in inventory.storage_summary(empty).collect()] == [("TOTAL", 0, 0)]
+
+
+def test_corrupted_tables_fail_the_matching_contract_rows(spark, sf_small):
+    from larder.plans.quality import ModelTables, check_data_contract
+
+    tables = ModelTables.from_catalog(ProductCatalog.from_folder(spark, sf_small))
+    clean = {r.check_name: r.passed for r in check_data_contract(tables).collect()}
+    assert all(clean.values())
+    one = tables.fact.limit(1)
+    tables.fact = tables.fact.unionByName(one).unionByName(
+        one.withColumn("product_code", F.lit("corrupt-1")).withColumn("sugars_100g", F.lit(150.0))
+    ).unionByName(one.withColumn("product_code", F.lit("corrupt-2")).withColumn("product_name", F.lit(None).cast("string")))
+    broken = {r.check_name: r.passed for r in check_data_contract(tables).collect()}
+    assert not broken["fact_duplicate_codes"] and not broken["fact_range_violations"]
+    assert not broken["fact_missing_keys"] and not broken["fact_not_latest"]
+    assert broken["stg_missing_keys"] and broken["marts_min_rows"]
