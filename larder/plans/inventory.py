@@ -1,8 +1,8 @@
 """Inventory of landed files, download manifests and the object store.
 
-The reference workflow compared local folders and bucket listings in
-single-machine loops; here every comparison is a join or aggregation over
-listing tables, so it scales with the number of objects.
+Every comparison of folders, manifests and bucket listings is a join or an
+aggregation over listing tables, so it scales with the number of objects
+rather than running as a loop on one machine.
 """
 
 from __future__ import annotations
