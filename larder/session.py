@@ -16,6 +16,36 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+#: Target bytes per shuffle partition and per scan split.
+TARGET_PARTITION_BYTES = 256 << 20
+
+
+def scale_conf(input_bytes: int, cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes`` on ``cores`` task slots.
+
+    The initial shuffle partition count is high enough that no partition
+    exceeds ``target_bytes`` even before coalescing (at least two waves of
+    tasks); AQE then merges small partitions toward the same advisory size and
+    splits skewed ones.  Scan splits are capped at the same size.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(min(target_bytes, 128 << 20)),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_bytes),
+    }
+
+
+def apply_scale_conf(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """Opt-in: set ``scale_conf`` on a session (runtime SQL settings only) and return it."""
+    conf = scale_conf(input_bytes, spark.sparkContext.defaultParallelism)
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    return conf
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and intermediate tables.

@@ -275,3 +275,13 @@ def test_corrupted_tables_fail_the_matching_contract_rows(spark, sf_small):
     assert not broken["fact_duplicate_codes"] and not broken["fact_range_violations"]
     assert not broken["fact_missing_keys"] and not broken["fact_not_latest"]
     assert broken["stg_missing_keys"] and broken["marts_min_rows"]
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from larder.session import scale_conf
+
+    small = scale_conf(10 << 20, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_conf(100 * (1 << 40), cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.enabled"] == "true"
