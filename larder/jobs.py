@@ -471,3 +471,13 @@ def zero_padded_code_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def nutrient_plausibility_report(spark: SparkSession, folder: str) -> DataFrame:
     """Negative, above-100 g and NaN values of the unchecked nutrients of current products."""
     return profiles.nutrient_plausibility_report(_catalog(spark, folder).fact_rows)
+
+
+def brand_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Brands whose names differ only by case, spacing or list order."""
+    return profiles.brand_name_variants(_catalog(spark, folder).fact_rows)
+
+
+def category_version_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose newest version moved to another main category, per (first, newest) pair."""
+    return profiles.category_version_moves(_catalog(spark, folder).staged_with_lineage)

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import is_blank, parse_timestamp
 from larder.operators import mean, share, top_k
 from larder.plans import _sql
 from larder.plans.model import DIM_MAIN_CATEGORY_SQL, FACT_PRODUCTS_CURRENT_SQL
-from larder.plans.staging import STAGE_PRODUCTS_SQL, typed_expressions
+from larder.plans.staging import STAGE_PRODUCTS_SQL, STAGED_WITH_LINEAGE_SQL, typed_expressions
 from larder.schema import DOUBLE_COLUMNS, INTEGER_COLUMNS
 
 #: Typed source columns, in profile order: integers, doubles, the flag, the time.
@@ -321,3 +321,79 @@ NUTRIENT_PLAUSIBILITY_REPORT_SQL = "\nUNION ALL\n".join(
     f"count(*) FILTER (WHERE isnan({n})) AS nan_values FROM ({FACT_PRODUCTS_CURRENT_SQL}) f"
     for n in REMAINING_NUTRIENTS
 )
+
+
+def brand_key() -> Column:
+    """Brand text folded for comparison: items of a comma list trimmed, lower-cased,
+    inner white space collapsed, sorted and re-joined."""
+    items = F.transform(
+        F.split(F.col("brand_name"), ","),
+        lambda x: F.lower(F.regexp_replace(F.trim(x), r"\s+", " ")),
+    )
+    return F.array_join(F.array_sort(F.filter(items, lambda x: x != "")), ",")
+
+
+def brand_name_variants(fact: DataFrame) -> DataFrame:
+    """Brands of current products whose names differ only by case, spacing or list order."""
+    return (
+        fact.groupBy(brand_key().alias("brand_key"), "brand_name")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("brand_key")
+        .agg(
+            F.array_sort(F.collect_list("brand_name")).alias("variants"),
+            F.count(F.lit(1)).alias("variants_cnt"),
+            F.sum("_n").cast("bigint").alias("products_cnt"),
+        )
+        .where(F.col("variants_cnt") >= 2)
+    )
+
+
+def _version_order() -> Column:
+    ts = F.col("last_modified_ts")
+    return F.struct(
+        ts.isNotNull().alias("dated"),
+        F.coalesce(ts, F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")).alias("ts"),
+        F.col("source_path"),
+        F.col("source_line"),
+    )
+
+
+def category_version_moves(staged_with_lineage: DataFrame) -> DataFrame:
+    """Products whose newest version's main category differs from their first version's.
+
+    Counted per (first, newest) category pair.  First and newest come from
+    ``min_by``/``max_by`` aggregations (partially aggregated per task), in
+    the order that picks current versions: time (undated lowest), file, line.
+    """
+    per_product = staged_with_lineage.groupBy("product_code").agg(
+        F.min_by("main_category_en", _version_order()).alias("first_category"),
+        F.max_by("main_category_en", _version_order()).alias("newest_category"),
+    )
+    return (
+        per_product.where(F.col("first_category") != F.col("newest_category"))
+        .groupBy("first_category", "newest_category")
+        .agg(F.count(F.lit(1)).alias("products_cnt"))
+    )
+
+
+#: brand_name_variants.
+BRAND_NAME_VARIANTS_SQL = f"""
+SELECT brand_key, list_sort(list(brand_name)) AS variants, count(*) AS variants_cnt,
+       CAST(sum(n) AS BIGINT) AS products_cnt
+FROM (SELECT array_to_string(list_sort(list_filter(
+             list_transform(string_split(brand_name, ','), lambda x: lower(regexp_replace(trim(x), '\\s+', ' ', 'g'))),
+             lambda x: x <> '')), ',') AS brand_key, brand_name, count(*) AS n
+      FROM ({FACT_PRODUCTS_CURRENT_SQL}) f GROUP BY 1, 2)
+GROUP BY brand_key HAVING count(*) >= 2"""
+
+#: category_version_moves.
+CATEGORY_VERSION_MOVES_SQL = f"""
+SELECT first_category, newest_category, count(*) AS products_cnt FROM (
+  SELECT product_code,
+         arg_min(main_category_en, (last_modified_ts IS NOT NULL,
+                 coalesce(last_modified_ts, TIMESTAMP '0001-01-01 00:00:00'), source_path, source_line)) AS first_category,
+         arg_max(main_category_en, (last_modified_ts IS NOT NULL,
+                 coalesce(last_modified_ts, TIMESTAMP '0001-01-01 00:00:00'), source_path, source_line)) AS newest_category
+  FROM ({STAGED_WITH_LINEAGE_SQL}) s GROUP BY product_code)
+WHERE first_category <> newest_category
+GROUP BY first_category, newest_category"""

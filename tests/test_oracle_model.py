@@ -61,6 +61,8 @@ CASES = [
     ("zero_padded_code_collisions", jobs.zero_padded_code_collisions, profiles.ZERO_PADDED_CODE_COLLISIONS_SQL, False),
     ("nutrient_plausibility_report", jobs.nutrient_plausibility_report,
      profiles.NUTRIENT_PLAUSIBILITY_REPORT_SQL, False),
+    ("brand_name_variants", jobs.brand_name_variants, profiles.BRAND_NAME_VARIANTS_SQL, False),
+    ("category_version_moves", jobs.category_version_moves, profiles.CATEGORY_VERSION_MOVES_SQL, False),
 ]
 
 
