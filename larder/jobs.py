@@ -481,3 +481,8 @@ def brand_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 def category_version_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose newest version moved to another main category, per (first, newest) pair."""
     return profiles.category_version_moves(_catalog(spark, folder).staged_with_lineage)
+
+
+def country_list_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Current products per country over the whole comma list of countries."""
+    return profiles.country_list_profile(_catalog(spark, folder).current_with_countries)

@@ -72,6 +72,12 @@ class ProductCatalog:
     def current(self) -> DataFrame:
         return self.current_with_lineage.select(*STAGING_COLUMNS)
 
+    @cached_property
+    def current_with_countries(self) -> DataFrame:
+        """Current versions that also carry their raw ``countries_en`` list."""
+        keep = ("countries_en",)
+        return model.current_versions(staging.stage_with_lineage(self.raw, keep))
+
     @cached_property
     def fact(self) -> DataFrame:
         return model.fact_products_current(self.current_with_lineage, self.dim_main_category)

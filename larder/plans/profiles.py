@@ -12,10 +12,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions import is_blank, parse_timestamp
+from larder.functions import blank_to_null, is_blank, parse_timestamp
 from larder.operators import mean, share, top_k
 from larder.plans import _sql
-from larder.plans.model import DIM_MAIN_CATEGORY_SQL, FACT_PRODUCTS_CURRENT_SQL
+from larder.plans.model import (
+    CURRENT_VERSIONS_WITH_LINEAGE_SQL,
+    DIM_MAIN_CATEGORY_SQL,
+    FACT_PRODUCTS_CURRENT_SQL,
+    within_ranges,
+)
 from larder.plans.staging import STAGE_PRODUCTS_SQL, STAGED_WITH_LINEAGE_SQL, typed_expressions
 from larder.schema import DOUBLE_COLUMNS, INTEGER_COLUMNS
 
@@ -397,3 +402,39 @@ SELECT first_category, newest_category, count(*) AS products_cnt FROM (
   FROM ({STAGED_WITH_LINEAGE_SQL}) s GROUP BY product_code)
 WHERE first_category <> newest_category
 GROUP BY first_category, newest_category"""
+
+
+def country_list_profile(current_with_countries: DataFrame) -> DataFrame:
+    """Current products per country over the whole comma list of ``countries_en``.
+
+    Input: current versions that carry their raw ``countries_en`` text.  Each
+    list item is trimmed; blank items are dropped and a product naming a
+    country twice counts once.  ``primary_cnt`` counts the products whose
+    primary country it is.
+    """
+    items = F.array_distinct(
+        F.filter(F.transform(F.split(F.col("countries_en"), ","), lambda x: blank_to_null(x)), lambda x: x.isNotNull())
+    )
+    listed = current_with_countries.where(within_ranges()).select(
+        "primary_country_en", F.explode(items).alias("country")
+    )
+    return listed.groupBy("country").agg(
+        F.count(F.lit(1)).alias("products_cnt"),
+        F.count_if(F.col("country") == F.col("primary_country_en")).alias("primary_cnt"),
+    )
+
+#: country_list_profile.
+COUNTRY_LIST_PROFILE_SQL = f"""
+WITH cur AS (
+  SELECT f.primary_country_en, r.countries_en
+  FROM ({FACT_PRODUCTS_CURRENT_SQL}) f
+  JOIN (SELECT DISTINCT product_code, source_path, source_line FROM ({CURRENT_VERSIONS_WITH_LINEAGE_SQL}) c) k
+    ON f.product_code = k.product_code
+  JOIN (SELECT DISTINCT source_file, line_no, countries_en FROM food_records) r
+    ON r.source_file = k.source_path AND r.line_no = k.source_line)
+SELECT country, count(*) AS products_cnt, count(*) FILTER (WHERE country = primary_country_en) AS primary_cnt
+FROM (SELECT primary_country_en,
+             unnest(list_distinct(list_filter(list_transform(string_split(countries_en, ','),
+                    lambda x: {_sql.blank_to_null('x')}), lambda x: x IS NOT NULL))) AS country
+      FROM cur)
+GROUP BY country"""

@@ -63,6 +63,7 @@ CASES = [
      profiles.NUTRIENT_PLAUSIBILITY_REPORT_SQL, False),
     ("brand_name_variants", jobs.brand_name_variants, profiles.BRAND_NAME_VARIANTS_SQL, False),
     ("category_version_moves", jobs.category_version_moves, profiles.CATEGORY_VERSION_MOVES_SQL, False),
+    ("country_list_profile", jobs.country_list_profile, profiles.COUNTRY_LIST_PROFILE_SQL, False),
 ]
 
 
