@@ -191,12 +191,20 @@ def approx_cosine_top_k(
         return spark.createDataFrame([], PAIR_SCHEMA + ", rank int")
     n_clusters = clusters or int(min(max_clusters, max(1, round(n_items ** 0.5))))
     n_clusters = max(1, min(n_clusters, n_items))
-    unit = F.transform("embedding", lambda x: x.cast("double"))
-    with_vec = items.select("item_id", "embedding", array_to_vector(unit).alias("_vec"))
-    model = KMeans(k=n_clusters, distanceMeasure="cosine", seed=seed, featuresCol="_vec",
-                   predictionCol="cluster", maxIter=20).fit(with_vec)
-    centers = _unit_rows(model.clusterCenters())
-    assigned = model.transform(with_vec).select("item_id", "embedding", "cluster")
+    if n_clusters >= 2:
+        unit = F.transform("embedding", lambda x: x.cast("double"))
+        with_vec = items.select("item_id", "embedding", array_to_vector(unit).alias("_vec"))
+        model = KMeans(k=n_clusters, distanceMeasure="cosine", seed=seed, featuresCol="_vec",
+                       predictionCol="cluster", maxIter=20).fit(with_vec)
+        centers = _unit_rows(model.clusterCenters())
+        assigned = model.transform(with_vec).select("item_id", "embedding", "cluster")
+    else:
+        # k-means needs two clusters; a tiny corpus is one cluster around its mean direction.
+        mean = items.select(F.explode(F.arrays_zip(F.sequence(F.lit(0), F.lit(dim - 1)), "embedding")).alias("p")).groupBy(
+            F.col("p.0").alias("i")
+        ).agg(F.sum(F.col("p.embedding").cast("double")).alias("v")).orderBy("i").collect()
+        centers = _unit_rows([[r.v for r in mean]])
+        assigned = items.select("item_id", "embedding", F.lit(0).alias("cluster"))
 
     centers_b = spark.sparkContext.broadcast(centers)
 

@@ -91,3 +91,10 @@ def test_approximate_recall_and_high_score_guarantee(spark):
     for qid, _ in approx:
         per_query[qid] = per_query.get(qid, 0) + 1
     assert max(per_query.values()) <= 10
+
+
+def test_approximate_search_on_a_one_item_corpus(spark):
+    # Made-up vectors for the test: one item, two questions.
+    q, it = _frames(spark, [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0])], [(7, [1.0, 1.0, 0.0])])
+    got = sorted((r.question_id, r.item_id, r.rank) for r in approx_cosine_top_k(q, it, k=3, dim=3).collect())
+    assert got == [(1, 7, 1), (2, 7, 1)]
