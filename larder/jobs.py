@@ -27,6 +27,10 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, RECORDS_TABLE))
 
 
+def _records_location(folder: str) -> str:
+    return f"{folder.rstrip('/')}/{RECORDS_TABLE}.parquet"
+
+
 # Record-level cleaning and typing.
 
 
@@ -252,16 +256,14 @@ def mart_country_profile(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, folder: str, mode: str = "full") -> DataFrame:
     """Rebuild every warehouse table from the record table; one row count per table."""
     validate(mode, ["raw"])
-    raw = staging.records_as_raw(_records(spark, folder))
-    return refresh(_warehouse(spark), raw, mode)
+    return refresh(_warehouse(spark), _records_location(folder), mode)
 
 
 def refresh_from_stage(spark: SparkSession, folder: str, stages=("fact", "marts"), mode: str = "full") -> DataFrame:
     """Resume a refresh stopped after the dimensions: run only ``stages`` on the tables left behind."""
     validate(mode, stages)
     wh = _warehouse(spark)
-    raw = staging.records_as_raw(_records(spark, folder))
-    refresh(wh, raw, mode, ["raw", "staging", "dimensions"])
+    refresh(wh, _records_location(folder), mode, ["raw", "staging", "dimensions"])
     return refresh(wh, None, mode, stages)
 
 

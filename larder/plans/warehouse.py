@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans import marts, model, staging
 from larder.schema import FACT_COLUMNS, PARTITION_COLUMN, STAGING_COLUMNS
+from larder.sources.tables import spread
 
 DEFAULT_DATASET = "food_catalog"
 MODES = ("sample", "full")
@@ -104,14 +105,45 @@ class Warehouse:
 
         A table registered under the same name but at another folder (another
         warehouse in the same session) is detached first; its files stay.
+        The raw layer may be a view over the record files, which is taken as is.
         """
         spec = self.spec(table)
         if self.spark.catalog.tableExists(spec.qualified):
+            if self._is_view(spec):
+                return True
             if self._registered_location(spec) == self._normalized(self.location(spec)):
                 return True
             self.spark.sql(f"DROP TABLE {spec.qualified}")
         return self._reattach(spec)
 
+    def _is_view(self, spec: TableSpec) -> bool:
+        return self.spark.catalog.getTable(spec.qualified).tableType == "VIEW"
+
+    def register_records(self, location: str) -> int:
+        """Make the raw layer a view over Parquet record files at ``location``, without copying them.
+
+        The files are registered as an external table (dropping it keeps them)
+        and the view renames the dump columns to raw names and exposes the
+        chunk file and line as ``source_path`` and ``source_line``.  Returns
+        the raw row count, which Parquet answers from file footers.
+        """
+        from larder.schema import SOURCE_TO_RAW
+
+        self.ensure_layers()
+        records = f"{self.raw_db}.{self.dataset}_records"
+        view = self.spec("raw").qualified
+        if self.spark.catalog.tableExists(view):
+            kind = "VIEW" if self._is_view(self.spec("raw")) else "TABLE"
+            self.spark.sql(f"DROP {kind} {view}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {records}")
+        self.spark.sql(f"CREATE TABLE {records} USING parquet LOCATION '{location}'")
+        columns = ", ".join(f"`{src}` AS {raw}" for src, raw in SOURCE_TO_RAW)
+        self.spark.sql(
+            f"CREATE VIEW {view} AS SELECT {columns}, source_file AS source_path, line_no AS source_line "
+            f"FROM {records}"
+        )
+        return self.spark.table(view).count()
+
     def _registered_location(self, spec: TableSpec) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {spec.qualified}").collect()
         for row in rows:
@@ -237,14 +269,16 @@ def validate(mode: str, stages: Iterable[str]) -> list[str]:
 
 def refresh(
     warehouse: Warehouse,
-    raw: DataFrame | None,
+    raw: DataFrame | str | None,
     mode: str = "full",
     stages: Iterable[str] = STAGES,
 ) -> DataFrame:
     """Run ``stages`` in pipeline order; each reads the tables earlier stages left behind.
 
-    ``raw`` holds raw rows (raw column names plus ``source_path`` and
-    ``source_line``); only the raw stage uses it.  Returns one row per table
+    ``raw`` is either the location of Parquet record files, which the raw
+    stage registers in place (no copy), or a DataFrame of raw rows (raw
+    column names plus ``source_path`` and ``source_line``), which it writes as
+    the raw table.  Only the raw stage uses it.  Returns one row per table
     written, with its row count.
     """
     order = validate(mode, stages)
@@ -255,9 +289,10 @@ def refresh(
     counts: list[tuple[str, int]] = []
     for stage in order:
         if stage == "raw":
-            counts.append(("raw", warehouse.replace("raw", raw)))
+            rows = warehouse.register_records(raw) if isinstance(raw, str) else warehouse.replace("raw", raw)
+            counts.append(("raw", rows))
         elif stage == "staging":
-            staged = staging.stage_with_lineage(warehouse.read("raw"))
+            staged = staging.stage_with_lineage(spread(warehouse.read("raw")))
             counts.append(("products_stg", warehouse.replace("products_stg", staged)))
         elif stage == "dimensions":
             counts.append(("dim_nutriscore", warehouse.replace("dim_nutriscore", model.dim_nutriscore(spark))))
