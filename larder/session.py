@@ -94,10 +94,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make the ``larder`` package importable in executor Python workers.
 
     Jobs with Arrow-batched Python tasks (``mapInPandas``) call this once per
-    session; the package is zipped and distributed with ``addPyFile``, the
-    same as ``--py-files`` on submission.  A session that already ships it
-    (or runs with it installed) is left alone.
+    session.  The package is zipped in memory, written to the shared folder
+    and added with ``addPyFile``, the same as ``--py-files`` on submission.
+    A session that already ships it is left alone.
     """
+    import io
     import os
     import zipfile
 
@@ -105,12 +106,20 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get(flag, "false") == "true":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="larder-pyfiles-"), "larder.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    target = f"{scratch_path(spark, 'pyfiles')}/larder.zip"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    spark.sparkContext.addPyFile(target)
     spark.conf.set(flag, "true")
