@@ -159,6 +159,7 @@ def approx_cosine_top_k(
     seed: int = 7,
     refine: bool = True,
     slack: float = 0.0,
+    min_index_items: int = 10_000,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Near-best ``k`` items per query with a cluster index (inverted file).
@@ -177,6 +178,9 @@ def approx_cosine_top_k(
     no skipped cluster can hold a better item, so the result equals the exact
     search while clusters that cannot contribute are never scored; a positive
     ``slack`` trades recall for less work.  Returned scores are always exact.
+
+    Below ``min_index_items`` usable items an index costs more than it
+    saves, and the exact scan runs instead.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -189,6 +193,8 @@ def approx_cosine_top_k(
     n_queries = queries.count()
     if n_items == 0 or n_queries == 0:
         return spark.createDataFrame([], PAIR_SCHEMA + ", rank int")
+    if n_items < min_index_items:
+        return cosine_top_k(queries, items, k=k, threshold=threshold, dim=dim, max_broadcast_bytes=max_broadcast_bytes)
     n_clusters = clusters or int(min(max_clusters, max(1, round(n_items ** 0.5))))
     n_clusters = max(1, min(n_clusters, n_items))
     if n_clusters >= 2:

@@ -56,11 +56,15 @@ def approx_similarity_top_k(
     k: int = 10,
     threshold: float | None = None,
     candidates_per_k: int = 8,
+    min_index_items: int = 10_000,
 ) -> DataFrame:
-    """Near-best ``k`` items per question from a cluster index; scores are exact cosines."""
+    """Near-best ``k`` items per question from a cluster index; scores are exact cosines.
+
+    Corpora under ``min_index_items`` usable items are scanned exactly.
+    """
     return approx_cosine_top_k(
         usable_questions(questions), usable_items(items, kinds), k=k, threshold=threshold,
-        candidates_per_k=candidates_per_k,
+        candidates_per_k=candidates_per_k, min_index_items=min_index_items,
     )
 
 

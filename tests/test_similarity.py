@@ -74,9 +74,9 @@ def test_approximate_recall_and_high_score_guarantee(spark):
     queries = list(enumerate(_clustered(rng, 40, 2, dim, 0.35, topics) + _clustered(rng, 5, 1, dim, 0.1), start=10_000))
     q, it = _frames(spark, queries, items)
     exact = {(r.question_id, r.item_id): r.score for r in cosine_top_k(q, it, k=10, dim=dim).collect()}
-    approx = {(r.question_id, r.item_id): r.score for r in approx_cosine_top_k(q, it, k=10, dim=dim).collect()}
+    approx = {(r.question_id, r.item_id): r.score for r in approx_cosine_top_k(q, it, k=10, dim=dim, min_index_items=0).collect()}
     assert len(set(exact) & set(approx)) >= 0.9 * len(exact)
-    loose = {(r.question_id, r.item_id) for r in approx_cosine_top_k(q, it, k=10, dim=dim, refine=False).collect()}
+    loose = {(r.question_id, r.item_id) for r in approx_cosine_top_k(q, it, k=10, dim=dim, refine=False, min_index_items=0).collect()}
     assert len(set(exact) & loose) >= 0.5 * len(exact)
     for key, score in approx.items():
         assert abs(score - float(np.dot(
@@ -84,7 +84,7 @@ def test_approximate_recall_and_high_score_guarantee(spark):
             np.asarray(dict(items)[key[1]], np.float32).astype(float) / np.linalg.norm(np.asarray(dict(items)[key[1]], np.float32).astype(float)),
         ))) < 1e-6
     lean = {(r.question_id, r.item_id)
-            for r in approx_cosine_top_k(q, it, k=10, dim=dim, candidates_per_k=1, refine=False).collect()}
+            for r in approx_cosine_top_k(q, it, k=10, dim=dim, candidates_per_k=1, refine=False, min_index_items=0).collect()}
     high = [key for key, s in exact.items() if s >= 0.9]
     assert high and all(key in lean for key in high)
     per_query = {}
@@ -96,5 +96,14 @@ def test_approximate_recall_and_high_score_guarantee(spark):
 def test_approximate_search_on_a_one_item_corpus(spark):
     # Made-up vectors for the test: one item, two questions.
     q, it = _frames(spark, [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0])], [(7, [1.0, 1.0, 0.0])])
-    got = sorted((r.question_id, r.item_id, r.rank) for r in approx_cosine_top_k(q, it, k=3, dim=3).collect())
+    got = sorted((r.question_id, r.item_id, r.rank) for r in approx_cosine_top_k(q, it, k=3, dim=3, min_index_items=0).collect())
     assert got == [(1, 7, 1), (2, 7, 1)]
+
+
+def test_small_corpora_use_the_exact_scan(spark):
+    rng = np.random.default_rng(5)
+    items = list(enumerate(_clustered(rng, 3, 10, 8, 0.3), start=1))
+    queries = list(enumerate(_clustered(rng, 3, 2, 8, 0.3), start=500))
+    q, it = _frames(spark, queries, items)
+    exact = {(r.question_id, r.item_id, r.rank) for r in cosine_top_k(q, it, k=4, dim=8).collect()}
+    assert {(r.question_id, r.item_id, r.rank) for r in approx_cosine_top_k(q, it, k=4, dim=8).collect()} == exact
