@@ -1,7 +1,7 @@
 """Run a job from the command line.
 
     python -m larder JOB TABLES [--show N] [--output PATH] [--param name=value ...]
-    spark-submit --py-files larder.zip -m larder ...        (or a small driver script)
+    spark-submit --py-files larder.zip larder/__main__.py JOB TABLES [...]
 
 JOB is a function of ``larder.jobs`` (for example ``top_categories`` or
 ``refresh_warehouse``), TABLES the folder of input Parquet tables.  Without
