@@ -70,18 +70,25 @@ def failed_rules() -> Column:
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
-def fact_products_current(current: DataFrame, dim: DataFrame) -> DataFrame:
+#: Largest dimension (in rows) broadcast to the fact join; about 100 bytes per row.
+DIM_BROADCAST_MAX_ROWS = 500_000
+
+
+def fact_products_current(current: DataFrame, dim: DataFrame, broadcast_max_rows: int = DIM_BROADCAST_MAX_ROWS) -> DataFrame:
     """Newest version per product, dropped if out of range, with its category id.
 
     The range rules apply after the version choice: a product whose newest
     version fails is absent even when an older version would pass.  The
-    dimension join is many-to-one on the category text; adaptive execution
-    turns it into a broadcast join once the dimension's real size is known.
+    dimension join is many-to-one on the category text.  The dimension holds
+    one row per category, so it is counted (it is already materialized) and
+    broadcast when it has at most ``broadcast_max_rows`` rows; the fact side,
+    where 'Unknown' is a hot key, is then never shuffled for the lookup.
     """
     kept = current.where(within_ranges())
-    return kept.join(dim.select("main_category_en", "category_id"), "main_category_en", "left").select(
-        *FACT_COLUMNS
-    )
+    lookup = dim.select("main_category_en", "category_id")
+    if lookup.count() <= broadcast_max_rows:
+        lookup = F.broadcast(lookup)
+    return kept.join(lookup, "main_category_en", "left").select(*FACT_COLUMNS)
 
 
 def range_rule_rejects(current: DataFrame) -> DataFrame:

@@ -57,3 +57,10 @@ def test_prefix_filters_reach_the_scan(spark, sf_small):
 def test_marts_aggregate_partially_before_shuffling(spark, sf_small):
     plan = _plan(jobs.largest_brands(spark, sf_small))
     assert "partial_count" in plan and "partial_avg" in plan
+
+
+def test_category_lookup_is_a_broadcast_join(spark, sf_small):
+    from larder.plans.catalog import ProductCatalog
+
+    plan = _plan(ProductCatalog.from_folder(spark, sf_small).fact)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
