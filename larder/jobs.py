@@ -462,7 +462,7 @@ def _run_tag() -> str:
 
 def late_version_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per source file, versions older than one an earlier file already delivered."""
-    return profiles.late_version_profile(_catalog(spark, folder).staged)
+    return profiles.late_version_profile(_catalog(spark, folder).staged_with_lineage)
 
 
 def zero_padded_code_collisions(spark: SparkSession, folder: str) -> DataFrame:

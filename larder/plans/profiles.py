@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import blank_to_null, is_blank, parse_timestamp
 from larder.operators import mean, share, top_k
+from larder.operators.skew import split_hot_join
 from larder.plans import _sql
 from larder.plans.model import (
     CURRENT_VERSIONS_WITH_LINEAGE_SQL,
@@ -247,13 +248,15 @@ def late_version_profile(staged: DataFrame) -> DataFrame:
     A dated version is late when an earlier file (in binary path order)
     already delivered a newer version of the same product.  Built from a
     per-(product, file) aggregate, a running maximum over each product's
-    files (one row per file it appears in), and a many-to-one join back.
+    files (one row per file it appears in), and a many-to-one join back that
+    splits the hot (product, file) keys of a reused code over several tasks.
     """
     ts = F.col("last_modified_ts")
     per_file = staged.groupBy("product_code", "source_path").agg(F.max(ts).alias("_file_max"))
     earlier = Window.partitionBy("product_code").orderBy("source_path").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_file.select("product_code", "source_path", F.max("_file_max").over(earlier).alias("_prior_max"))
-    joined = staged.select("product_code", "source_path", ts).join(prior, ["product_code", "source_path"], "left")
+    rows = staged.select("product_code", "source_path", "source_line", ts)
+    joined = split_hot_join(rows, prior, ["product_code", "source_path"], spread="source_line")
     late = ts.isNotNull() & (ts < F.col("_prior_max"))
     return joined.groupBy("source_path").agg(
         F.count(F.lit(1)).alias("staged_versions"),

@@ -285,3 +285,18 @@ def test_scale_conf_sizes_partitions_from_input():
     big = scale_conf(100 * (1 << 40), cores=8000)
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_hot_keys_are_split_and_every_row_still_joins_once(spark):
+    from larder.operators.skew import hot_keys, split_hot_join
+
+    # Made-up rows for the test: key 'hot' holds most rows, the rest are rare.
+    big = spark.createDataFrame(
+        [("hot", i) for i in range(2000)] + [(f"k{i}", i) for i in range(50)] + [("none", 1)],
+        "k string, line long",
+    )
+    small = spark.createDataFrame([("hot", 1.5)] + [(f"k{i}", float(i)) for i in range(50)], "k string, v double")
+    assert [r.k for r in hot_keys(big, ["k"], share=0.01).collect()] == ["hot"]
+    joined = split_hot_join(big, small, ["k"], spread="line", splits=8, share=0.01)
+    assert joined.count() == big.count()
+    assert joined.where("k = 'hot' AND v = 1.5").count() == 2000 and joined.where("v IS NULL").count() == 1
