@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.operators.keys import with_dense_id
 from larder.schema import DUMP_HEADER_NAMES, SOURCE_TO_RAW
 
 #: Header name in the dump of each source column the raw table keeps, in raw order.
@@ -17,6 +18,8 @@ NEEDED_DUMP_COLUMNS = [(DUMP_HEADER_NAMES.get(src, src), raw) for src, raw in SO
 
 #: Row caps of the two load modes.
 MODE_ROWS = {"sample": 250_000, "full": 1_500_000}
+#: Largest remainder taken with a top-k (a bounded buffer per task); more is numbered instead.
+TOP_K_MAX_ROWS = 100_000
 
 
 class MissingColumnsError(ValueError):
@@ -91,7 +94,13 @@ def head_in_file_order(records: DataFrame, n: int, file_col: str = "source_file"
         return records
     cut_file, take = cut[0], int(cut[1])
     before = records.where(F.col(file_col) < F.lit(cut_file))
-    inside = records.where(F.col(file_col) == F.lit(cut_file)).orderBy(F.col(line_col)).limit(take)
+    in_file = records.where(F.col(file_col) == F.lit(cut_file))
+    if take <= TOP_K_MAX_ROWS:
+        inside = in_file.orderBy(F.col(line_col)).limit(take)
+    else:
+        # A large remainder is numbered by a distributed sort instead of one task's top-k buffer.
+        numbered = with_dense_id(in_file, [F.col(line_col).asc()], "_pos")
+        inside = numbered.where(F.col("_pos") <= take).drop("_pos")
     return before.unionByName(inside)
 
 

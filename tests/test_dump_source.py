@@ -100,3 +100,11 @@ def test_raw_csv_round_trip_keeps_text_verbatim(spark, scratch):
     assert (r.product_code, r.product_name, r.brands, r.generic_name) == values[0]
     dump.write_raw_csv(full.limit(0), out, overwrite=False)
     assert register_raw_table(spark, out, "raw_ext.roundtrip_test").count() == 1
+
+
+def test_large_remainders_are_numbered_not_buffered(spark, monkeypatch):
+    monkeypatch.setattr(dump, "TOP_K_MAX_ROWS", 1)
+    rows = [("a.csv", i) for i in range(1, 6)] + [("b.csv", i) for i in range(1, 8)] + [("b.csv", 3)]
+    df = spark.createDataFrame(rows, "source_file string, line_no bigint")
+    got = sorted(tuple(r) for r in dump.head_in_file_order(df, 10).collect())
+    assert got == [("a.csv", i) for i in range(1, 6)] + [("b.csv", 1), ("b.csv", 2), ("b.csv", 3), ("b.csv", 3), ("b.csv", 4)]
