@@ -19,7 +19,9 @@ def register_raw_table(spark: SparkSession, location: str, table: str = "raw_ext
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     columns = ", ".join(f"{name} STRING" for name in RAW_COLUMNS)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if spark.catalog.tableExists(table):
+        kind = "VIEW" if spark.catalog.getTable(table).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {table}")
     spark.sql(
         f"CREATE TABLE {table} ({columns}) USING csv "
         "OPTIONS (header 'true', sep ',', quote '\"', escape '\"', multiLine 'true', encoding 'UTF-8') "

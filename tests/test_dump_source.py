@@ -108,3 +108,14 @@ def test_large_remainders_are_numbered_not_buffered(spark, monkeypatch):
     df = spark.createDataFrame(rows, "source_file string, line_no bigint")
     got = sorted(tuple(r) for r in dump.head_in_file_order(df, 10).collect())
     assert got == [("a.csv", i) for i in range(1, 6)] + [("b.csv", 1), ("b.csv", 2), ("b.csv", 3), ("b.csv", 3), ("b.csv", 4)]
+
+
+def test_raw_table_replaces_a_view_of_the_same_name(spark, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS raw_ext")
+    spark.sql("CREATE OR REPLACE VIEW raw_ext.view_then_table AS SELECT 1 AS x")
+    out = os.path.join(scratch, "raw")
+    full = spark.createDataFrame([("1",)], "product_code string").select(
+        *[(F.col(c) if c == "product_code" else F.lit(None).cast("string")).alias(c) for c in RAW_COLUMNS]
+    )
+    dump.write_raw_csv(full, out, overwrite=True, partitions=1)
+    assert register_raw_table(spark, out, "raw_ext.view_then_table").count() == 1
