@@ -16,6 +16,13 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+#: Settings read when the session starts (pass them to the builder or spark-submit).
+#: The cleaner removes checkpoint files of DataFrames that are no longer referenced,
+#: so the checkpoints this library writes do not pile up in the shared folder.
+RECOMMENDED_STARTUP_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 #: Target bytes per shuffle partition and per scan split.
 TARGET_PARTITION_BYTES = 256 << 20
 
