@@ -488,3 +488,8 @@ def category_version_moves(spark: SparkSession, folder: str) -> DataFrame:
 def country_list_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Current products per country over the whole comma list of countries."""
     return profiles.country_list_profile(_catalog(spark, folder).current_with_countries)
+
+
+def brand_variant_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The brand mart keyed by the folded brand name, spellings merged."""
+    return profiles.brand_variant_merge(_catalog(spark, folder).fact_rows)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.functions import blank_to_null, is_blank, parse_timestamp
 from larder.operators import mean, share, top_k
 from larder.operators.skew import split_hot_join
+from larder.plans.marts import brand_quality
 from larder.plans import _sql
 from larder.plans.model import (
     CURRENT_VERSIONS_WITH_LINEAGE_SQL,
@@ -441,3 +442,33 @@ FROM (SELECT primary_country_en,
                     lambda x: {_sql.blank_to_null('x')}), lambda x: x IS NOT NULL))) AS country
       FROM cur)
 GROUP BY country"""
+
+
+def brand_variant_merge(fact: DataFrame) -> DataFrame:
+    """The brand mart keyed by the folded brand name, with the spellings merged into it.
+
+    Same measures as ``mart_brand_quality``; ``brand_names`` lists the exact
+    spellings that fold to the key.
+    """
+    keyed = fact.withColumn("_spelling", F.col("brand_name")).withColumn("brand_name", brand_key())
+    mart = brand_quality(keyed).withColumnRenamed("brand_name", "brand_key")
+    names = keyed.groupBy(F.col("brand_name").alias("brand_key"), "_spelling").agg(F.count(F.lit(1)).alias("_n"))
+    names = names.groupBy("brand_key").agg(F.array_sort(F.collect_list("_spelling")).alias("brand_names"))
+    return mart.join(names, "brand_key").select("brand_key", "brand_names", *[c for c in mart.columns if c != "brand_key"])
+
+_BRAND_KEY_SQL = (
+    "array_to_string(list_sort(list_filter(list_transform(string_split(brand_name, ','), "
+    "lambda x: lower(regexp_replace(trim(x), '\\s+', ' ', 'g'))), lambda x: x <> '')), ',')"
+)
+
+#: brand_variant_merge.
+BRAND_VARIANT_MERGE_SQL = f"""
+WITH keyed AS (SELECT *, {_BRAND_KEY_SQL} AS brand_key FROM ({FACT_PRODUCTS_CURRENT_SQL}) f)
+SELECT brand_key, (SELECT list_sort(list(DISTINCT k2.brand_name)) FROM keyed k2 WHERE k2.brand_key = k.brand_key)
+         AS brand_names,
+       count(*) AS products_cnt, count(DISTINCT main_category_en) AS categories_cnt,
+       avg(CASE WHEN nutriscore_grade IN ('A','B') THEN 1.0 ELSE 0.0 END)::DOUBLE AS pct_nutriscore_ab,
+       avg(nutriscore_score::DOUBLE) AS avg_nutriscore_score, avg(energy_kcal_100g) AS avg_energy_kcal_100g,
+       avg(sugars_100g) AS avg_sugars_100g, avg(additives_n::DOUBLE) AS avg_additives_n,
+       avg(CASE WHEN additives_n > 0 THEN 1.0 ELSE 0.0 END)::DOUBLE AS pct_with_additives
+FROM keyed k GROUP BY brand_key"""

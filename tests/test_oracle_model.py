@@ -64,6 +64,7 @@ CASES = [
     ("brand_name_variants", jobs.brand_name_variants, profiles.BRAND_NAME_VARIANTS_SQL, False),
     ("category_version_moves", jobs.category_version_moves, profiles.CATEGORY_VERSION_MOVES_SQL, False),
     ("country_list_profile", jobs.country_list_profile, profiles.COUNTRY_LIST_PROFILE_SQL, False),
+    ("brand_variant_merge", jobs.brand_variant_merge, profiles.BRAND_VARIANT_MERGE_SQL, False),
 ]
 
 
