@@ -300,3 +300,17 @@ def test_hot_keys_are_split_and_every_row_still_joins_once(spark):
     joined = split_hot_join(big, small, ["k"], spread="line", splits=8, share=0.01)
     assert joined.count() == big.count()
     assert joined.where("k = 'hot' AND v = 1.5").count() == 2000 and joined.where("v IS NULL").count() == 1
+
+
+def test_apply_scale_conf_sets_runtime_settings(spark):
+    from larder.session import apply_scale_conf
+
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        conf = apply_scale_conf(spark, 64 << 30)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == conf["spark.sql.shuffle.partitions"]
+        assert int(conf["spark.sql.shuffle.partitions"]) >= 256
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
