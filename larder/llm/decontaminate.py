@@ -60,7 +60,7 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, text, hit positions, item_ids) of the documents that hold a benchmark window.
+    """(doc_id, text_key, hit_words, items) of the documents that hold a benchmark window.
 
     Positions count words from 0 and are distinct and sorted; items are distinct.  Rows
     with the same id and text give one row.  Items without words match nothing.
@@ -101,14 +101,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     ).select("w.doc_id", "w.text_key", "hit_words", "items")
 
 
-def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """All columns of ``docs`` with ``hit_words`` and ``items`` (null where nothing is hit)."""
-    hits = _stored(benchmark_hits(docs, benchmark, window), "benchmark-hits").select(
-        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), "hit_words", "items"
-    )
-    return docs.join(
-        hits, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__key")), "left"
-    ).drop("__id", "__key")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, ...) that hold no benchmark window."""
+    hits = _stored(benchmark_hits(docs, benchmark, window), "benchmark-hits")
+    hits = hits.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
+    return docs.join(hits, docs["doc_id"].eqNullSafe(F.col("__id")) & (F.xxhash64(docs["text"]) == F.col("__key")), "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.session import scratch_path
+
 #: How often a document may be repeated to fill a budget.
 MAX_EPOCHS = 4
 #: Parts a source's seeded order is cut into; only the part where a budget ends is sorted.
@@ -21,33 +23,96 @@ SLICES = 4_096
 def _share_out(children: DataFrame, parents: DataFrame | None, path: list[str], total: float) -> DataFrame:
     """Give each child its share of the parent's budget, at most its capacity.
 
-    With siblings ordered by capacity per weight, the first ones fill up; the level at
-    which the others stand is what remains over the weights that remain.
+    With siblings ordered by capacity per weight, the first ones fill up.  The level of
+    the others is the budget that remains over the weight that remains.
     """
     above = path[:-1]
-    rows = children.crossJoin(parents) if parents is not None and not above else children
-    if parents is None:
-        rows = children.withColumn("pot", F.lit(float(total)))
-    else:
-        on = [F.col(f"c.{x}").eqNullSafe(F.col(f"p.{x}")) for x in above]
-        rows = children.alias("c").join(parents.alias("p"), on).select("c.*", F.col("p.budget").alias("pot"))
-    order = Window.partitionBy(*above) if above else Window.partitionBy(F.lit(0))
-    before = order.orderBy(F.col("capacity") / F.col("weight"), path[-1]).rowsBetween(Window.unboundedPreceding, -1)
-    filled, used = F.coalesce(F.sum("capacity").over(before), F.lit(0.0)), F.coalesce(F.sum("weight").over(before), F.lit(0.0))
-    level = (F.col("pot") - filled) / (F.sum("weight").over(order) - used)
-    rows = rows.withColumn("level", level)
-    open_level = F.min(F.when(F.col("level") * F.col("weight") <= F.col("capacity"), F.struct(F.col("capacity") / F.col("weight"), path[-1], "level"))).over(order)
-    return rows.withColumn("budget", F.coalesce(F.least(F.col("capacity"), open_level["level"] * F.col("weight")), F.col("capacity"))).drop("pot", "level")
+    rows = children.withColumn("pot", F.lit(float(total)))
+    if parents is not None:
+        rows = children.join(parents.select(*above, F.col("budget").alias("pot")), above)
+    family = Window.partitionBy(*above) if above else Window.partitionBy(F.lit(0))
+    fill = F.col("capacity") / F.col("weight")
+    before = family.orderBy(fill, path[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = lambda column: F.coalesce(F.sum(column).over(before), F.lit(0.0))
+    level = (F.col("pot") - earlier("capacity")) / (F.sum("weight").over(family) - earlier("weight"))
+    rows = rows.withColumn("fill", fill).withColumn("level", level)
+    first_open = F.min(F.when(F.col("level") <= F.col("fill"), F.struct("fill", path[-1], "level"))).over(family)
+    budget = F.coalesce(F.least("capacity", first_open["level"] * F.col("weight")), "capacity")
+    return rows.select(*path, "weight", "capacity", budget.alias("budget"))
 
 
 def leaf_budgets(leaves: DataFrame, path: list[str], total: float) -> DataFrame:
-    """``leaves`` (``path`` columns, weight > 0, capacity) with their token ``budget``.
+    """``leaves`` (``path`` columns without nulls, weight > 0, capacity) with their token ``budget``.
 
-    A family's weight is the sum of its leaves' weights.  If all capacity is below
-    ``total``, every leaf gets its capacity.
+    A family weighs as much as its leaves together.  If all capacity is below ``total``,
+    every leaf gets its capacity.
     """
     level = None
     for depth in range(1, len(path) + 1):
         nodes = leaves.groupBy(*path[:depth]).agg(F.sum("weight").alias("weight"), F.sum("capacity").alias("capacity"))
         level = _share_out(nodes, level, path[:depth], total)
     return level
+
+
+def mix_sources(docs: DataFrame, seed: int = 1, max_epochs: int = MAX_EPOCHS) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, lang, source) that a mixture of the same size uses.
+
+    Sources with a tenth of all words or more form the domain ``major``, the others
+    ``minor``.  A source and language weighs the square root of its words, which lifts
+    small ones; the budget is the number of words of the whole input.  Adds ``epochs``,
+    how often the whole document is used, and ``last_words``, how many of its first words
+    the unfinished last epoch takes.  Unused documents and those without words are left
+    out.  A null language or source is a group of its own.  Columns of those two names are replaced.
+    """
+    kept = [f"`{name}`" for name in docs.columns if name not in ("epochs", "last_words")]
+    words = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), ""))
+    leaf = ["__domain", "__lang", "__source"]
+    name = lambda column: F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit("none"))
+    turn = F.xxhash64(F.lit(seed), "doc_id", F.length("text"))
+    rows = docs.withColumns({"__words": words.cast("long"), "__lang": name("lang"), "__source": name("source"), "__turn": turn})
+    slim = rows.select("__lang", "__source", "__words", "__turn", F.pmod("__turn", F.lit(SLICES)).alias("__slice")).where("__words > 0")
+    path = scratch_path(docs.sparkSession, "mixture-slices")
+    slim.groupBy("__lang", "__source", "__slice").agg(F.sum("__words").alias("words")).write.parquet(path)
+    slices = docs.sparkSession.read.parquet(path)
+
+    total = slices.agg(F.sum("words")).head()[0] or 0
+    sources = slices.groupBy("__source").agg(F.sum("words").alias("all"))
+    domain = F.when(F.col("all") >= 0.1 * total, "major").otherwise("minor")
+    leaves = slices.groupBy("__lang", "__source").agg(F.sum("words").alias("words"))
+    leaves = leaves.join(sources.select("__source", domain.alias("__domain")), "__source").withColumns(
+        {"weight": F.sqrt("words"), "capacity": (F.col("words") * max_epochs).cast("double")}
+    )
+    budgets = leaf_budgets(leaves, leaf, total).join(leaves.select(*leaf, "words"), leaf).select(
+        "__lang", "__source", F.floor(F.col("budget") / F.col("words")).alias("__epochs"),
+        F.floor(F.col("budget") % F.col("words")).alias("__rest"),
+    )
+    before = Window.partitionBy("__lang", "__source").orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = slices.withColumn("__before", F.coalesce(F.sum("words").over(before), F.lit(0)))
+    path = scratch_path(docs.sparkSession, "mixture-plan")
+    starts.join(budgets, ["__lang", "__source"]).select(
+        "__lang", "__source", "__slice", "__epochs", (F.col("__rest") - F.col("__before")).alias("__left"), "words"
+    ).write.parquet(path)
+    plan = docs.sparkSession.read.parquet(path)
+
+    rows = rows.where("__words > 0").withColumn("__slice", F.pmod("__turn", F.lit(SLICES)))
+    leaf_epochs = plan.groupBy("__lang", "__source").agg(F.first("__epochs").alias("__epochs"), F.max(F.when(F.col("__left") > 0, F.col("__slice"))).alias("__edge"), F.min(F.when(F.col("__left") > 0, F.col("__left"))).alias("__left"))
+    rows = rows.join(leaf_epochs, ["__lang", "__source"])
+    edge = rows.where("__slice = __edge").select("__lang", "__source", "__turn", "doc_id", "__words", "__left")
+    order = Window.partitionBy("__lang", "__source").orderBy("__turn", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.col("__left") - F.coalesce(F.sum("__words").over(order), F.lit(0))
+    edge = edge.withColumn("__taken", F.greatest(F.lit(0), F.least("__words", taken)))
+    edge = edge.groupBy("__lang", "__source", "__turn", F.col("doc_id").alias("__id")).agg(F.max("__taken").alias("__taken"))
+    same = ["__lang", "__source", "__turn"]
+    last = F.when(F.col("__slice") < F.col("__edge"), F.col("__words")).when(F.col("__slice") == F.col("__edge"), F.coalesce("__taken", F.lit(0))).otherwise(0)
+    return (
+        rows.join(edge.select(*[F.col(c).alias(f"{c}_") for c in same], "__id", "__taken"),
+                  F.expr("__lang = __lang_ AND __source = __source_ AND __turn = __turn_ AND doc_id <=> __id"), "left")
+        .select(*kept, F.col("__epochs").alias("epochs"), last.cast("long").alias("last_words"))
+        .where("epochs > 0 OR last_words > 0")
+    )
+
+
+def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents a rebalanced corpus of the same size uses, and how often."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "lang", "source")
+    return mix_sources(docs).drop("text")
