@@ -88,12 +88,12 @@ def _may_match(x: str, y: str) -> Column:
     """Whether set sizes and sketches leave room for a similarity at the threshold.
 
     Each of the sketch bits differs with a chance of at most (1 - 0.8) / 2; the margin is
-    six standard deviations for the number of independent bins a set of that size fills.
+    four standard deviations for the number of independent bins a set of that size fills.
     """
     nx, ny = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
     apart = sum(F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i])) for i in range(4))
     share = (1 - PERCENT / 100) / 2
-    margin = 6 * F.sqrt(share * (1 - share) / F.least(nx, ny, F.lit(BINS)))
+    margin = 4 * F.sqrt(share * (1 - share) / F.least(nx, ny, F.lit(BINS)))
     return (100 * F.least(nx, ny) >= PERCENT * F.greatest(nx, ny)) & (apart <= BINS * (share + margin))
 
 
