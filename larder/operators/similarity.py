@@ -37,7 +37,12 @@ def _unit_rows(vectors) -> np.ndarray:
 
 
 def _best_pairs(scores: np.ndarray, qids: np.ndarray, iids: np.ndarray, k: int | None, threshold: float | None):
-    """Rows (question, item, score) kept from one score block (items x queries)."""
+    """Rows (question, item, score) kept from one score block (items x queries).
+
+    Scores are rounded to 12 decimals first: equal vectors can differ in the last bit
+    between blocks, and must tie.
+    """
+    scores = np.round(scores, 12)
     if threshold is not None:
         mask = scores >= threshold
     else:
@@ -155,11 +160,9 @@ def approx_cosine_top_k(
     clusters: int | None = None,
     candidates_per_k: int = 8,
     guaranteed_score: float = 0.9,
-    max_clusters: int = 4096,
     seed: int = 7,
     refine: bool = True,
     slack: float = 0.0,
-    min_index_items: int = 10_000,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Near-best ``k`` items per query with a cluster index (inverted file).
@@ -178,9 +181,6 @@ def approx_cosine_top_k(
     no skipped cluster can hold a better item, so the result equals the exact
     search while clusters that cannot contribute are never scored; a positive
     ``slack`` trades recall for less work.  Returned scores are always exact.
-
-    Below ``min_index_items`` usable items an index costs more than it
-    saves, and the exact scan runs instead.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -193,9 +193,7 @@ def approx_cosine_top_k(
     n_queries = queries.count()
     if n_items == 0 or n_queries == 0:
         return spark.createDataFrame([], PAIR_SCHEMA + ", rank int")
-    if n_items < min_index_items:
-        return cosine_top_k(queries, items, k=k, threshold=threshold, dim=dim, max_broadcast_bytes=max_broadcast_bytes)
-    n_clusters = clusters or int(min(max_clusters, max(1, round(n_items ** 0.5))))
+    n_clusters = clusters or max(1, round(n_items ** 0.5))
     n_clusters = max(1, min(n_clusters, n_items))
     if n_clusters >= 2:
         unit = F.transform("embedding", lambda x: x.cast("double"))

@@ -14,8 +14,6 @@ from larder.sources.landing import list_files, with_checksums
 
 DEFAULT_DATASET = "food_catalog"
 MANIFEST_ROOT = "/data/food_catalog/"
-#: Largest number of file records gathered into one manifest document.
-MAX_MANIFEST_RECORDS = 1_000_000
 
 
 def object_prefix(dataset: str = DEFAULT_DATASET) -> str:
@@ -29,8 +27,8 @@ def file_manifest(
 
     With ``output``, the records are written as JSON lines to
     ``<output>/records`` and as one JSON document ``{"files": [...]}`` to
-    ``<output>/document`` (the document only up to ``MAX_MANIFEST_RECORDS``
-    files, since it is assembled in one task).
+    ``<output>/document``.  One task writes the document, record by record from
+    sorted input that can spill, so its memory doesn't grow with the listing.
     """
     listing = list_files(spark, root)
     if checksum:
@@ -39,18 +37,22 @@ def file_manifest(
         manifest = listing.withColumn("sha256", F.lit(None).cast("string"))
     manifest = manifest.select("path", "size_bytes", "sha256")
     if output:
-        manifest.write.mode("overwrite").json(f"{output}/records")
-        count = manifest.count()
-        if count <= MAX_MANIFEST_RECORDS:
-            document = manifest.agg(
-                F.array_sort(F.collect_list(F.struct("path", "size_bytes", "sha256"))).alias("files")
-            )
-            document.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(
-                f"{output}/document"
-            )
+        manifest.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{output}/records")
+        manifest = spark.read.schema(manifest.schema).json(f"{output}/records")
+        _manifest_document(manifest).write.mode("overwrite").text(f"{output}/document")
     return manifest
 
 
+def _manifest_document(manifest: DataFrame) -> DataFrame:
+    """Lines of the JSON document ``{"files": [...]}``, in order, in one partition."""
+    first = manifest.agg(F.min("path").alias("first"))
+    record = F.to_json(F.struct("path", "size_bytes", "sha256"), {"ignoreNullFields": "false"})
+    comma = F.when(F.col("path") == F.col("first"), "").otherwise(",")
+    records = manifest.join(F.broadcast(first), how="cross").select(F.lit(1).alias("part"), "path", F.concat(comma, record).alias("value"))
+    frame = manifest.sparkSession.createDataFrame([(0, "", '{"files": ['), (2, "", "]}")], "part int, path string, value string")
+    return records.unionByName(frame).repartition(1).sortWithinPartitions("part", "path").select("value")
+
+
 def _source(landed_files: DataFrame, mode: str, dataset: str) -> DataFrame:
     return (
         landed_files.where(F.col("path").startswith(f"{mode}/"))
