@@ -158,18 +158,23 @@ def near_duplicate_groups(texts: DataFrame, words: int = 5) -> DataFrame:
 
     placed = _stored(
         shared.select("bucket", "node").join(groups, "node", "left")
-        .withColumn("component", F.coalesce("component", "node")).join(facts, "node"), "near-placed",
+        .withColumn("component", F.coalesce("component", "node")), "near-placed",
     )
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("bucket").agg(F.count("*").alias("k"), F.max_by("component", "n").alias("main")).where("k > 1")
-    mixed = placed.join(main.select("bucket", "main"), "bucket")
+    mixed = _stored(
+        placed.join(main.select("bucket", "main"), "bucket").join(docs.select("node", "n_shingles", "sketch", "buckets"), "node"),
+        "near-mixed",
+    )
     apart = (F.col("x.component") != F.col("y.component")) & (
         (F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
     )
+    # Two sets that share several buckets meet in each of them; only the first of these names the pair.
+    first_meeting = F.array_intersect("x.buckets", "y.buckets")[0] == F.col("x.bucket")
     rest = (
         mixed.where("component != main").alias("x")
-        .join(mixed.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & apart & _may_match("x", "y"))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+        .join(mixed.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & apart & _may_match("x", "y") & first_meeting)
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     )
     late = _stored(_confirmed(_stored(rest, "near-rest"), docs, texts, words), "near-late-links")
     if not late.isEmpty():
