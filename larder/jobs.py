@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans import inventory, marts, model, profiles, quality, questions, retrieval, staging
 from larder.plans.catalog import RECORDS_TABLE, ProductCatalog
-from larder.plans.warehouse import Warehouse, fact_view, refresh, staged_view, validate
+from larder.plans.warehouse import DEFAULT_DATASET, Warehouse, fact_view, refresh, staged_view, validate
 from larder.session import warehouse_root
 from larder.sources import dump
 from larder.sources.tables import read_table, spread
@@ -50,8 +50,8 @@ def parse_last_modified(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Records dropped by staging, with the reason."""
-    return staging.staging_rejects(_records(spark, folder))
+    """Replace the quarantine table of records that staging drops, with the reason, and return it."""
+    return _publish(spark, "staging_rejects", staging.staging_rejects(_records(spark, folder)))
 
 
 def current_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,8 +211,8 @@ def duplicate_raw_records(spark: SparkSession, folder: str) -> DataFrame:
 # Warehouse tables, refreshes and checks.
 
 
-def _warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, warehouse_root(spark))
+def _warehouse(spark: SparkSession, dataset: str = DEFAULT_DATASET) -> Warehouse:
+    return Warehouse(spark, warehouse_root(spark), dataset)
 
 
 def _publish(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
@@ -253,18 +253,22 @@ def mart_country_profile(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(spark, "mart_country_profile", _catalog(spark, folder).country_mart)
 
 
-def refresh_warehouse(spark: SparkSession, folder: str, mode: str = "full") -> DataFrame:
-    """Rebuild every warehouse table from the record table; one row count per table."""
+def refresh_warehouse(
+    spark: SparkSession, folder: str, mode: str = "full", dataset: str = DEFAULT_DATASET
+) -> DataFrame:
+    """Rebuild every table of a dataset's warehouse from the record table; one row count per table."""
     validate(mode, ["raw"])
-    return refresh(_warehouse(spark), _records_location(folder), mode)
+    return refresh(_warehouse(spark, dataset), _records_location(folder), mode)
 
 
-def refresh_from_stage(spark: SparkSession, folder: str, stages=("fact", "marts"), mode: str = "full") -> DataFrame:
-    """Resume a refresh stopped after the dimensions: run only ``stages`` on the tables left behind."""
-    validate(mode, stages)
-    wh = _warehouse(spark)
-    refresh(wh, _records_location(folder), mode, ["raw", "staging", "dimensions"])
-    return refresh(wh, None, mode, stages)
+def refresh_from_stage(
+    spark: SparkSession, folder: str, stages=("fact", "marts"), mode: str = "full", dataset: str = DEFAULT_DATASET
+) -> DataFrame:
+    """Resume a stopped refresh: rewrite only the tables of ``stages``, from those that earlier stages left.
+
+    Only the raw stage reads ``folder``.  A missing upstream table fails the job by its name.
+    """
+    return refresh(_warehouse(spark, dataset), _records_location(folder), mode, stages)
 
 
 def table_comments(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,14 +21,10 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 def percent_of_total(df: DataFrame, count_col: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``name`` = 100 * ``count_col`` / the sum of ``count_col`` (within ``by``).
 
-    Without ``by``, the total is a scalar subquery over the same rows: one
-    small aggregate job, so no window has to collect the rows in one task.
-    With ``by``, the total is a windowed sum partitioned by ``by``.
+    ``df`` holds grouped counts, one row per label, so that the windowed total
+    moves few rows even without ``by``, and the rows below the grouping are read once.
     """
-    if by:
-        total = F.sum(count_col).over(Window.partitionBy(*by))
-    else:
-        total = df.agg(F.sum(count_col)).scalar()
+    total = F.sum(count_col).over(Window.partitionBy(*by))
     return df.withColumn(name, F.lit(100.0) * F.col(count_col) / total.cast("double"))
 
 

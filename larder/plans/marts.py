@@ -34,8 +34,11 @@ def category_quality(fact: DataFrame) -> DataFrame:
     )
 
 
-def brand_quality(fact: DataFrame) -> DataFrame:
-    """mart_brand_quality: portfolio size, category spread, A/B share, means, additive share."""
+def brand_quality(fact: DataFrame, *extra: Column) -> DataFrame:
+    """mart_brand_quality: portfolio size, category spread, A/B share, means, additive share.
+
+    ``extra`` aggregates are computed in the same pass.
+    """
     return fact.groupBy("brand_name").agg(
         F.count(F.lit(1)).alias("products_cnt"),
         F.count_distinct("main_category_en").alias("categories_cnt"),
@@ -45,6 +48,7 @@ def brand_quality(fact: DataFrame) -> DataFrame:
         mean("sugars_100g").alias("avg_sugars_100g"),
         mean("additives_n").alias("avg_additives_n"),
         share(F.col("additives_n") > 0).alias("pct_with_additives"),
+        *extra,
     )
 
 

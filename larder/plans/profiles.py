@@ -451,10 +451,10 @@ def brand_variant_merge(fact: DataFrame) -> DataFrame:
     spellings that fold to the key.
     """
     keyed = fact.withColumn("_spelling", F.col("brand_name")).withColumn("brand_name", brand_key())
-    mart = brand_quality(keyed).withColumnRenamed("brand_name", "brand_key")
-    names = keyed.groupBy(F.col("brand_name").alias("brand_key"), "_spelling").agg(F.count(F.lit(1)).alias("_n"))
-    names = names.groupBy("brand_key").agg(F.array_sort(F.collect_list("_spelling")).alias("brand_names"))
-    return mart.join(names, "brand_key").select("brand_key", "brand_names", *[c for c in mart.columns if c != "brand_key"])
+    spellings = F.array_sort(F.collect_set("_spelling")).alias("brand_names")
+    mart = brand_quality(keyed, spellings).withColumnRenamed("brand_name", "brand_key")
+    measures = [c for c in mart.columns if c not in ("brand_key", "brand_names")]
+    return mart.select("brand_key", "brand_names", *measures)
 
 _BRAND_KEY_SQL = (
     "array_to_string(list_sort(list_filter(list_transform(string_split(brand_name, ','), "

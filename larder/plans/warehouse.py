@@ -84,7 +84,7 @@ class Warehouse:
             return TableSpec(self.raw_db, f"{self.dataset}_products")
         if table == "products_stg":
             return TableSpec(self.stg_db, "products_stg", PARTITION_COLUMN)
-        if table in ("newest_versions", "category_file_counts"):
+        if table in ("staging_rejects", "newest_versions", "category_file_counts"):
             return TableSpec(self.stg_db, table)
         if table == "fact_products_current":
             return TableSpec(self.marts_db, table, PARTITION_COLUMN)
