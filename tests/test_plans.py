@@ -64,3 +64,9 @@ def test_category_lookup_is_a_broadcast_join(spark, sf_small):
 
     plan = _plan(ProductCatalog.from_folder(spark, sf_small).fact)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_totals_and_spellings_need_one_record_scan(spark, sf_tiny):
+    for job in (jobs.grade_distribution, jobs.environmental_grade_distribution, jobs.brand_variant_merge):
+        tree = _plan(job(spark, sf_tiny)).split("\n\n")[0]
+        assert tree.count("Scan parquet") == 1
