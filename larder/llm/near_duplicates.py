@@ -26,6 +26,8 @@ from larder.session import scratch_path
 
 BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
+#: 64-bit words of the parity sketch.
+PARITY_WORDS = 32
 #: Similarity is an exact percentage: 100 * shared >= PERCENT * union.
 PERCENT = 80
 
@@ -60,8 +62,15 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return mix(values)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit; two sets differ in at least as many shingles as these differ in bits."""
+    n = PARITY_WORDS * 64
+    flips = np.bincount((shingles & np.uint64(n - 1)).astype(np.int64), minlength=n)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def digests(docs: DataFrame, words: int, keep: list[str]) -> DataFrame:
-    """Per row: set size, 128-bit set digest, a one-bit-per-bin sketch, and its bucket names."""
+    """Per row: set size, 128-bit set digest, two sketches (one bit per bin, then parities), and its bucket names."""
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
         sizes, nodes, sketches, buckets = [], [], [], []
@@ -73,7 +82,7 @@ def digests(docs: DataFrame, words: int, keep: list[str]) -> DataFrame:
             nodes.append(_node(shingles))
             values = signature(shingles)
             bits = np.packbits(np.append(values & np.uint64(1), np.zeros(256 - BINS, np.uint64)).astype(np.uint8))
-            sketches.append(bits.view(np.int64))
+            sketches.append(np.concatenate([bits.view(np.int64), parities(shingles)]))
             buckets.append(mix((values.reshape(BANDS, ROWS) * _ODD).sum(axis=1, dtype=np.uint64) + _BAND).view(np.int64))
         longs = pa.list_(pa.int64())
         return {
@@ -87,14 +96,22 @@ def digests(docs: DataFrame, words: int, keep: list[str]) -> DataFrame:
 def _may_match(x: str, y: str) -> Column:
     """Whether set sizes and sketches leave room for a similarity at the threshold.
 
-    Each of the sketch bits differs with a chance of at most (1 - 0.8) / 2; the margin is
-    four standard deviations for the number of independent bins a set of that size fills.
+    Sets of n and m shingles that are 80 % alike differ in at most (n + m) / 9 of them, and
+    so in no more parities.  This bound is strict and sharp up to some thousand shingles.
+    Longer sets are told apart by the other sketch: each of its bits differs with a chance of
+    at most (1 - 0.8) / 2; the margin is four standard deviations for the number of
+    independent bins a set of that size fills.
     """
     nx, ny = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-    apart = sum(F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i])) for i in range(4))
+    differing = [F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i])) for i in range(4 + PARITY_WORDS)]
+    apart, flipped = sum(differing[:4]), sum(differing[4:])
     share = (1 - PERCENT / 100) / 2
     margin = 4 * F.sqrt(share * (1 - share) / F.least(nx, ny, F.lit(BINS)))
-    return (100 * F.least(nx, ny) >= PERCENT * F.greatest(nx, ny)) & (apart <= BINS * (share + margin))
+    return (
+        (100 * F.least(nx, ny) >= PERCENT * F.greatest(nx, ny))
+        & (apart <= BINS * (share + margin))
+        & ((100 + PERCENT) * flipped <= (100 - PERCENT) * (nx + ny))
+    )
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
