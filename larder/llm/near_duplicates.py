@@ -26,8 +26,8 @@ from larder.session import scratch_path
 
 BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
-#: 64-bit words of the parity sketch.
-PARITY_WORDS = 32
+#: 64-bit words of the parity sketch; with twice as many, the JVM no longer compiles the join condition.
+PARITY_WORDS = 16
 #: Similarity is an exact percentage: 100 * shared >= PERCENT * union.
 PERCENT = 80
 
@@ -97,7 +97,7 @@ def _may_match(x: str, y: str) -> Column:
     """Whether set sizes and sketches leave room for a similarity at the threshold.
 
     Sets of n and m shingles that are 80 % alike differ in at most (n + m) / 9 of them, and
-    so in no more parities.  This bound is strict and sharp up to some thousand shingles.
+    so in no more parities.  This bound is strict and sharp up to about a thousand shingles.
     Longer sets are told apart by the other sketch: each of its bits differs with a chance of
     at most (1 - 0.8) / 2; the margin is four standard deviations for the number of
     independent bins a set of that size fills.
