@@ -338,6 +338,24 @@ def acceptance_checks(spark: SparkSession, folder: str) -> DataFrame:
     return quality.acceptance_checks(spark, wh.databases, quality.ModelTables.from_warehouse(wh))
 
 
+def verify_stored_warehouse(spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
+    """The 19 acceptance checks on the warehouse as it stands; only the raw table is registered anew.
+
+    Nothing is rebuilt or mended.  A missing namespace fails the job after all checks are reported.
+    """
+    wh = _warehouse(spark, dataset)
+    if wh.has_layer(wh.raw_db):
+        wh.register_records(_records_location(folder))
+    return quality.acceptance_checks(spark, wh.databases, quality.ModelTables.as_stored(wh))
+
+
+def answer_stored_questions(spark: SparkSession, dataset: str = DEFAULT_DATASET) -> DataFrame:
+    """The eight standard questions, answered from the stored marts and fact without a refresh."""
+    wh = _warehouse(spark, dataset)
+    names = ["mart_category_quality", "mart_brand_quality", "mart_country_profile", "fact_products_current"]
+    return questions.standard_answers(*[wh.read(name) for name in names])
+
+
 # Inventory of landed files, manifests and the object store.
 
 
@@ -494,6 +512,16 @@ def country_list_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.country_list_profile(_catalog(spark, folder).current_with_countries)
 
 
+def ingredient_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How widely each ingredient is used, with grades and processing level of its products."""
+    return profiles.ingredient_profile(_catalog(spark, folder).fact_rows)
+
+
+def additive_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Current products and their A/B share per additive band and processing level."""
+    return profiles.additive_profile(_catalog(spark, folder).fact_rows)
+
+
 def brand_variant_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The brand mart keyed by the folded brand name, spellings merged."""
     return profiles.brand_variant_merge(_catalog(spark, folder).fact_rows)

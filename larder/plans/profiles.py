@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import blank_to_null, is_blank, parse_timestamp
+from larder.functions.text import WHITESPACE_CHARS
 from larder.operators import mean, share, top_k
 from larder.operators.skew import split_hot_join
-from larder.plans.marts import brand_quality
+from larder.plans.marts import brand_quality, grade_ab
 from larder.plans import _sql
 from larder.plans.model import (
     CURRENT_VERSIONS_WITH_LINEAGE_SQL,
@@ -444,6 +445,45 @@ FROM (SELECT primary_country_en,
 GROUP BY country"""
 
 
+def ingredient_names(text: Column | str) -> Column:
+    """Distinct lower-case names in a comma list of ingredients, without a closing percentage.
+
+    ``"Hazelnuts 33.7%, Milk"`` gives ``hazelnuts`` and ``milk``.
+    """
+    percentage = rf"(^|[{WHITESPACE_CHARS}])[0-9]+([.][0-9]+)?%\z"
+    names = F.transform(
+        F.split(text, ","), lambda x: blank_to_null(F.regexp_replace(F.lower(F.coalesce(blank_to_null(x), F.lit(""))), percentage, ""))
+    )
+    return F.array_distinct(F.filter(names, lambda x: x.isNotNull()))
+
+
+def ingredient_profile(fact: DataFrame) -> DataFrame:
+    """Products, categories, A/B share and mean processing level per ingredient.
+
+    A product counts once per ingredient, however often its list repeats it.
+    """
+    listed = fact.select(
+        "main_category_en", "nutriscore_grade", "nova_group", F.explode(ingredient_names("ingredients_text")).alias("ingredient")
+    )
+    return listed.groupBy("ingredient").agg(
+        F.count(F.lit(1)).alias("products_cnt"),
+        F.count_distinct("main_category_en").alias("categories_cnt"),
+        share(grade_ab()).alias("pct_nutriscore_ab"),
+        mean("nova_group").alias("avg_nova_group"),
+    )
+
+
+def additive_profile(fact: DataFrame) -> DataFrame:
+    """Products and their A/B share per band of additive counts and processing level."""
+    n = F.col("additives_n")
+    band = (
+        F.when(n.isNull() | (n < 0), "unknown").when(n == 0, "none").when(n <= 2, "1-2").when(n <= 5, "3-5").otherwise("6+")
+    )
+    return fact.groupBy(band.alias("additive_band"), "nova_group").agg(
+        F.count(F.lit(1)).alias("products_cnt"), share(grade_ab()).alias("pct_nutriscore_ab")
+    )
+
+
 def brand_variant_merge(fact: DataFrame) -> DataFrame:
     """The brand mart keyed by the folded brand name, with the spellings merged into it.
 

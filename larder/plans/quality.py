@@ -63,6 +63,23 @@ class ModelTables:
         )
 
 
+    @classmethod
+    def as_stored(cls, warehouse) -> "ModelTables":
+        """The stored tables; those of a missing namespace read as empty."""
+        none = warehouse.spark.createDataFrame([], (
+            "product_code string, product_name string, last_modified_date date, last_modified_month date, "
+            "products_cnt bigint, avg_sugars_100g double"
+        ))
+
+        def stored(table: str) -> DataFrame:
+            return warehouse.read(table) if warehouse.has_layer(warehouse.spec(table).database) else none
+
+        return cls(
+            stored("raw"), stored("products_stg"), none, none, stored("fact_products_current"),
+            stored("mart_category_quality"), stored("mart_brand_quality"), stored("mart_country_profile"),
+        )
+
+
 def _named(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.agg(value.alias("value")).select(F.lit(name).alias("check_name"), F.col("value").cast("bigint"))
 
@@ -134,7 +151,10 @@ def check_mart_invariants(t: ModelTables) -> DataFrame:
 
 
 def acceptance_checks(spark: SparkSession, databases: list[str], t: ModelTables, fail: bool = True) -> DataFrame:
-    """All 19 acceptance checks in one result; raises after reporting if a layer is missing."""
+    """All 19 acceptance checks in one result; raises after reporting if a layer is missing.
+
+    Checks of a missing layer's tables have no value.
+    """
     layers = check_layers_exist(spark, databases)
     schema_cols = ["check_name", "passed", "value", "min_last_modified_date", "max_last_modified_date"]
 
@@ -148,6 +168,10 @@ def acceptance_checks(spark: SparkSession, databases: list[str], t: ModelTables,
 
     result = _union([widen(layers), widen(check_row_counts(t)), widen(check_null_keys(t)),
                      widen(check_date_range(t)), widen(check_mart_invariants(t))])
+    for prefixes, database in zip((["raw_"], ["stg_"], ["fact_", "mart_"]), databases):
+        if not spark.catalog.databaseExists(database):
+            lost = reduce(Column.__or__, [F.startswith("check_name", F.lit(p)) for p in prefixes])
+            result = result.withColumn("value", F.when(~lost, F.col("value")))
     failed = [r.check_name for r in layers.where(~F.col("passed")).collect()]
     if failed and fail:
         for row in result.collect():

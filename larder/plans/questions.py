@@ -7,7 +7,9 @@ fixed.  Distributions are one partially aggregated group-by each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators import mean, percent_of_total, share, top_k
@@ -138,6 +140,34 @@ def freshness_snapshot(fact: DataFrame, k: int = 15) -> DataFrame:
     return top_k(days, [F.col("last_modified_date").desc()], k)
 
 
+def standard_answers(category_mart: DataFrame, brand_mart: DataFrame, country_mart: DataFrame, fact: DataFrame) -> DataFrame:
+    """All eight standard questions in one long table: question, position, label, group, count and measure.
+
+    Every answer is a short ranking or distribution before its positions are numbered.
+    """
+    by_grade = [F.col("products_cnt").desc()]
+    by_group = [F.col("nova_group").asc_nulls_last()]
+    answers = [
+        ("top_categories", top_categories(category_mart), CATEGORY, "pct_nutriscore_ab", _by_size()),
+        ("healthiest_categories", healthiest_categories(category_mart), CATEGORY, "pct_nutriscore_ab", _by_ab_share()),
+        ("sugariest_categories", sugariest_categories(category_mart), CATEGORY, "avg_sugars_100g", _by_sugar()),
+        ("largest_brands", largest_brands(brand_mart), BRAND, "pct_nutriscore_ab", _by_size()),
+        ("country_ranking", country_ranking(country_mart), COUNTRY, "pct_nutriscore_ab", _by_ab_share()),
+        ("grade_distribution", grade_distribution(fact), "nutriscore_grade", "pct_of_products", by_grade),
+        ("nova_grade_matrix", nova_grade_matrix(fact), "nutriscore_grade", "avg_sugars_100g", by_group),
+        ("freshness_snapshot", freshness_snapshot(fact), "last_modified_date", "avg_completeness", [F.col("last_modified_date").desc()]),
+    ]
+    parts = []
+    for question, rows, label, measure, order in answers:
+        position = F.row_number().over(Window.partitionBy("question").orderBy(*ordered_by_key(order, [label])))
+        group = F.col("nova_group") if question == "nova_grade_matrix" else F.lit(None)
+        parts.append(rows.withColumn("question", F.lit(question)).select(
+            "question", position.alias("position"), F.col(label).cast("string").alias("label"),
+            group.cast("int").alias("nova_group"), "products_cnt", F.col(measure).cast("double").alias("measure"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def grade_label_breakdown(fact: DataFrame, grades: DataFrame) -> DataFrame:
     """Products per grade with the grade dimension's label and rank (NULL when absent).
 

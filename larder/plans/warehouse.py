@@ -93,11 +93,21 @@ class Warehouse:
     def location(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.database}/{spec.name}"
 
-    def ensure_layers(self) -> None:
-        """Create the raw, staging and marts namespaces if they do not exist."""
-        for db in self.databases:
+    def ensure_layers(self, *databases: str) -> None:
+        """Create the raw, staging and marts namespaces, or only those named, if they do not exist."""
+        for db in databases or self.databases:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/{db}'")
 
+    def has_layer(self, database: str) -> bool:
+        """Whether a namespace exists, in this session's catalog or as a folder another session left."""
+        if self.spark.catalog.databaseExists(database):
+            return True
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{database}")
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return False
+        self.ensure_layers(database)
+        return True
+
     # Tables.
 
     def exists(self, table: str) -> bool:
@@ -129,7 +139,7 @@ class Warehouse:
         """
         from larder.schema import SOURCE_TO_RAW
 
-        self.ensure_layers()
+        self.ensure_layers(self.raw_db)
         records = f"{self.raw_db}.{self.dataset}_records"
         view = self.spec("raw").qualified
         if self.spark.catalog.tableExists(view):
@@ -165,7 +175,7 @@ class Warehouse:
         fs = hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
             return False
-        self.ensure_layers()
+        self.ensure_layers(spec.database)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {spec.qualified} USING parquet LOCATION '{path}'")
         if spec.partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {spec.qualified}")
