@@ -2,10 +2,10 @@
 
 Element subtrees are hashed, and Spark counts on how many different pages of a host each
 hash occurs.  Subtrees that recur on at least half of a host's pages are its template
-and are deleted.  What lies inside a page's marked main element is never template: a
-passage that many articles share stays.  Elements whose tag, role or class says that
-they are no article (menus, forms, adverts, comments...) go as well, since pages fill
-some of them with text of their own.
+and are deleted, wherever on the page they stand; the rest of the page is its text.
+Markup decides only what counts cannot: menus, forms, adverts or comments that each page
+fills with text of its own go by their tag, role or class, and on a host with too few
+pages to count, the text is what the marked main element holds.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
 )
+#: Elements that do not end the line of text they stand in.
+FLOWING = INLINE | set("br img input script style noscript template iframe object svg canvas button select textarea".split())
 #: Elements that never hold article text.
 CHROME_TAGS = set(
     "head nav footer aside form script style noscript template iframe object svg canvas button select textarea dialog menu".split()
@@ -62,6 +65,7 @@ class _Tree(HTMLParser):
         self.open = [self.root]
         self.feed(html)
         self.close()
+        self._box_lines()
 
     def _end(self, tag: str, within: int = 0) -> None:
         for at in range(len(self.open) - 1, within, -1):
@@ -71,6 +75,21 @@ class _Tree(HTMLParser):
             if tag in INLINE | {"p", "li"} and self.open[at].tag in ("article", "main", "section", "div", "ul", "ol", "table"):
                 return
 
+    def _box_lines(self) -> None:
+        """Text that stands loose between blocks gets an element of its own, so that it can be counted."""
+        stack = [self.root]
+        while stack:
+            node = stack.pop()
+            runs = [(flows, list(run)) for flows, run in groupby(node.children, lambda c: isinstance(c, str) or c.tag in FLOWING)]
+            if node.tag not in INLINE and len(runs) > 1:
+                node.children = []
+                for flows, run in runs:
+                    if flows:
+                        line = Element("line", {})
+                        line.children, run = run, [line]
+                    node.children.extend(run)
+            stack.extend(c for c in node.children if isinstance(c, Element) and c.children)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._end("p")
@@ -110,7 +129,9 @@ def _blocks(top: Element, drop: set[int]) -> list[str]:
             line.append(node)
         elif node.tag == "br":
             line.append(" ")
-        elif id(node) not in drop and (not node.chrome or node is top):
+        elif id(node) in drop:
+            flush()
+        elif not node.chrome or node is top:
             if node.tag not in INLINE:
                 flush()
                 stack.append(None)
@@ -131,45 +152,44 @@ def _main_elements(root: Element) -> list[Element]:
     return found[2] or found[1] or [root]
 
 
-def subtree_hashes(html: str) -> tuple[_Tree, list[Element], dict[int, int]]:
-    """The tree, its main elements, and a hash of tag and text of every block subtree outside them."""
-    tree = _Tree(html)
-    mains = _main_elements(tree.root)
-    fixed = {id(m) for m in mains if m is not tree.root}
+def subtree_hashes(root: Element) -> tuple[int | None, dict[int, int]]:
+    """A hash of the page's text without chrome, and one of tag and text of every block subtree, by element id."""
     hashes: dict[int, int] = {}
     texts: dict[int, str] = {}
-    stack: list[tuple[Element, bool]] = [(tree.root, False)]
+    stack: list[tuple[Element, bool]] = [(root, False)]
     while stack:
         node, done = stack.pop()
-        if id(node) in fixed:
-            continue
-        parts = [c for c in node.children if isinstance(c, Element)]
         if not done:
             stack.append((node, True))
-            stack.extend((c, False) for c in parts)
+            stack.extend((c, False) for c in node.children if isinstance(c, Element) and not c.chrome)
+            continue
+        inner = "".join(c if isinstance(c, str) else f"<{c.tag}:{texts[id(c)]}>" if id(c) in texts else " " for c in node.children)
+        if not inner.strip():
             continue
-        inner = "".join(c if isinstance(c, str) else f"<{c.tag}:{texts.get(id(c), '')}>" for c in node.children)
         digest = hashlib.blake2b(f"{node.tag}|{' '.join(inner.split())}".encode("utf-8", "replace"), digest_size=8).digest()
         texts[id(node)] = digest.hex()
-        if node.tag not in INLINE | {"", "html", "body"} and not any(id(c) in fixed for c in parts):
+        if node.tag not in INLINE:
             hashes[id(node)] = int.from_bytes(digest, "little", signed=True)
-    return tree, mains, hashes
+    page = hashes.get(id(root))
+    return page, {id_: digest for id_, digest in hashes.items() if digest != page}
 
 
-def main_text(html: str | None, template: set[int]) -> str:
-    """Text blocks of the page's article, one per line."""
+def main_text(html: str | None, template: set[int] | None) -> str:
+    """The page's text blocks outside the host's template, one per line; those of its main element if no template is known."""
     if not html:
         return ""
-    tree, mains, hashes = subtree_hashes(html)
-    drop = {element for element, digest in hashes.items() if digest in template}
-    return "\n".join(block for main in mains for block in _blocks(main, drop))
+    root = _Tree(html).root
+    if template is None:
+        return "\n".join(block for main in _main_elements(root) for block in _blocks(main, set()))
+    return "\n".join(_blocks(root, {element for element, digest in subtree_hashes(root)[1].items() if digest in template}))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every row of ``pages`` (page_id, url, html).
 
     A null or empty page gives an empty text.  Pages without a readable url form one host.
-    Exact copies of a page count once for the template.
+    Pages of the same text count once for the template, so an article served under many
+    addresses is not taken for one.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -178,12 +198,11 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [sorted(set(subtree_hashes(h)[2].values())) if h else [] for h in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), batch.column("copy"), pa.array(marks, pa.list_(pa.int64()))], ["host", "copy", "marks"]
-            )
+            found = [subtree_hashes(_Tree(h).root) if h else (None, {}) for h in batch.column("html").to_pylist()]
+            copies, marks = pa.array([page for page, _ in found], pa.int64()), [sorted(set(hashes.values())) for _, hashes in found]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), copies, pa.array(marks, pa.list_(pa.int64()))], ["host", "copy", "marks"])
 
-    marked = rows.select("host", "html", F.xxhash64("html").alias("copy")).mapInArrow(hashed, "host string, copy bigint, marks array<bigint>")
+    marked = rows.select("host", "html").mapInArrow(hashed, "host string, copy bigint, marks array<bigint>")
     path = scratch_path(spark, "page-subtrees")
     # A null mark stands for the page itself, so that one pass counts pages and subtrees.
     marks = marked.select("host", "copy", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "marks")).alias("mark"))
@@ -192,14 +211,14 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     pages_of = counts.where("mark IS NULL").select("host", F.col("n").alias("pages"))
     path = scratch_path(spark, "page-templates")
     # At least half of the pages hold each kept hash, so a host keeps at most twice an average page's subtrees.
-    counts.where("mark IS NOT NULL").join(pages_of, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")).groupBy("host").agg(
-        F.collect_list("mark").alias("template")
-    ).write.parquet(path)
+    # A host with enough pages and nothing in common has an empty template; one with too few has none.
+    recurring = F.when(F.col("n") >= TEMPLATE_SHARE * F.col("pages"), F.col("mark"))
+    counts.join(pages_of, "host").groupBy("host").agg(F.collect_list(recurring).alias("template")).write.parquet(path)
     rows = rows.join(spark.read.parquet(path), "host", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h, set(t or ())) for h, t in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
+            texts = [main_text(h, None if t is None else set(t)) for h, t in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     return rows.select("page_id", "url", "html", "template").mapInArrow(extract, "page_id bigint, url string, text string")

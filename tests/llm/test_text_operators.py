@@ -69,6 +69,14 @@ def test_page_text_without_template(spark):
     assert got[3] == "Story 3 & more\nPart two 3" and got[8] == "" and got[9] == "T\na b"
 
 
+def test_recurring_blocks_leave_articles_and_text_beside_them_stays(spark):
+    page = "<body><article><h1>Title {0}</h1><p>Story {0}</p><div class='kq'>Read <b>our</b> guide</div>Printed here<hr></article><p>Addendum {0}</p></body>"
+    same = "<body><div class='ad'>Buy {0}</div><article><p>One story<p>Two parts</article></body>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)] + [(i, f"http://b.example/{i}", same.format(i)) for i in range(10, 18)]
+    got = {r.page_id: r.text for r in html_text.extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\nStory {i}\nAddendum {i}" for i in range(8)} | {i: "One story\nTwo parts" for i in range(10, 18)}
+
+
 def test_budget_goes_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 1.0, 10.0), ("a", "y", 1.0, 500.0), ("b", "z", 2.0, 500.0)], "d string, s string, weight double, capacity double")
     got = {r.s: r.budget for r in mixture.leaf_budgets(leaves, ["d", "s"], 200.0).collect()}
