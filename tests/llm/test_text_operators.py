@@ -106,3 +106,22 @@ def test_quotes_order_a_thread(spark):
     assert {(r.mailbox, r.message_id): (r.thread_id, r.position, r.text) for r in got} == {
         (1, 1): (1, 0, "Hi there"), (1, 2): (1, 1, "Hello!"), (1, 3): (1, 2, "Bye"), (1, 4): (4, 0, ""), (2, 1): (1, 0, "no"),
     }
+
+
+def test_partial_interleaved_and_deeper_quotes_find_their_thread(spark):
+    # Made-up mails.
+    long = "Dear all,\n\nthe oven is broken.\nWho can mend it?\nIt smokes.\n\nAlso, lunch is at noon."
+    texts = {
+        1: long, 2: "The van is late.", 3: "It smokes.",
+        4: "> the oven is broken.\n> Who can mend it?\n> It smokes.\nI can.",
+        5: "> the oven is broken. Who can\n> mend it? It smokes.\nNot me.\n> Also, lunch is at noon.\nFine.",
+        6: "> The van is late.\nStill?\n\n> Also, lunch is at noon.\nBoth noted.",
+        7: "> > I can.\n> A mail that was lost.\nThanks!",
+        8: "> Nobody wrote this.\nHm.",
+        9: "> the oven is broken.\n> It smokes.\nOpen a window.",
+    }
+    rows = [(1, i, text) for i, text in texts.items()]
+    got = quotations.thread_messages(spark.createDataFrame(rows, "mailbox bigint, message_id bigint, text string")).collect()
+    assert {r.message_id: (r.reply_to, r.thread_id) for r in got} == {
+        1: (None, 1), 2: (None, 2), 3: (None, 3), 4: (1, 1), 5: (1, 1), 6: (1, 1), 7: (4, 1), 8: (None, 8), 9: (1, 1),
+    }
