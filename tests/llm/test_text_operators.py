@@ -99,6 +99,14 @@ def test_longest_url_rule_wins(spark):
     assert [r[0] for r in got] == ["example.net/en/", "net/", None, "example.com/de/", None, None]
 
 
+def test_path_rules_do_not_judge_the_rest_of_a_host(spark, scratch):
+    made = [f"http://h{i % 7}.example.{end}/{i}" for i in range(60) for end in ("com/de", "org/fr", "net/it", "com/it", "org/it")]
+    spark.createDataFrame(list(enumerate(made)), "page_id bigint, url string").write.parquet(f"{scratch}/pages.parquet")
+    verdicts = {made[r.page_id]: r.verdict for r in urls.page_url_verdicts(spark, scratch).collect()}
+    assert all(verdicts[u] == "block" for u in made if "com/de" in u or "net/it" in u)
+    assert all(verdicts[u] == "allow" for u in made if "com/it" in u or "org/it" in u)
+
+
 def test_quotes_order_a_thread(spark):
     # Made-up chat messages.
     rows = [(1, 1, "Hi there"), (1, 2, "> Hi there\nHello!"), (1, 3, "> > Hi there\n> hello\nBye"), (1, 4, None), (2, 1, "> Hi there\nno")]
