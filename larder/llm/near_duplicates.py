@@ -28,6 +28,8 @@ BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
 #: 64-bit words of the parity sketch; with twice as many, the JVM no longer compiles the join condition.
 PARITY_WORDS = 16
+#: Up to this many shingles the parities tell sets apart well enough.
+SHARP_PARITIES = 1_000
 #: Similarity is an exact percentage: 100 * shared >= PERCENT * union.
 PERCENT = 80
 
@@ -69,6 +71,12 @@ def parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
+def sketch(shingles: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """One bit of each signature value, then the parities."""
+    bits = np.packbits(np.append(values & np.uint64(1), np.zeros(256 - BINS, np.uint64)).astype(np.uint8))
+    return np.concatenate([bits.view(np.int64), parities(shingles)])
+
+
 def digests(docs: DataFrame, words: int, keep: list[str]) -> DataFrame:
     """Per row: set size, 128-bit set digest, two sketches (one bit per bin, then parities), and its bucket names."""
 
@@ -81,8 +89,7 @@ def digests(docs: DataFrame, words: int, keep: list[str]) -> DataFrame:
                 continue
             nodes.append(_node(shingles))
             values = signature(shingles)
-            bits = np.packbits(np.append(values & np.uint64(1), np.zeros(256 - BINS, np.uint64)).astype(np.uint8))
-            sketches.append(np.concatenate([bits.view(np.int64), parities(shingles)]))
+            sketches.append(sketch(shingles, values))
             buckets.append(mix((values.reshape(BANDS, ROWS) * _ODD).sum(axis=1, dtype=np.uint64) + _BAND).view(np.int64))
         longs = pa.list_(pa.int64())
         return {
@@ -97,20 +104,20 @@ def _may_match(x: str, y: str) -> Column:
     """Whether set sizes and sketches leave room for a similarity at the threshold.
 
     Sets of n and m shingles that are 80 % alike differ in at most (n + m) / 9 of them, and
-    so in no more parities.  This bound is strict and sharp up to about a thousand shingles.
-    Longer sets are told apart by the other sketch: each of its bits differs with a chance of
-    at most (1 - 0.8) / 2; the margin is four standard deviations for the number of
-    independent bins a set of that size fills.
+    so in no more parities.  This bound loses no pair, and is sharp up to about a thousand
+    shingles.  Only longer sets are also told apart by the other sketch: each of its bits
+    differs with a chance of at most (1 - 0.8) / 2.  Sets of that length fill nearly all bins
+    on their own, and the margin is six standard deviations: a loss of under one in a million.
     """
     nx, ny = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
     differing = [F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i])) for i in range(4 + PARITY_WORDS)]
     apart, flipped = sum(differing[:4]), sum(differing[4:])
     share = (1 - PERCENT / 100) / 2
-    margin = 4 * F.sqrt(share * (1 - share) / F.least(nx, ny, F.lit(BINS)))
+    margin = 6 * (share * (1 - share) / BINS) ** 0.5
     return (
         (100 * F.least(nx, ny) >= PERCENT * F.greatest(nx, ny))
-        & (apart <= BINS * (share + margin))
         & ((100 + PERCENT) * flipped <= (100 - PERCENT) * (nx + ny))
+        & ((nx + ny <= 2 * SHARP_PARITIES) | (apart <= BINS * (share + margin)))
     )
 
 

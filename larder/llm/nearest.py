@@ -36,15 +36,27 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of all rows of two matrices of 64-bit numbers, held at 64-bit limits."""
+    largest = max(1.0, np.abs(a.astype(np.float64)).max()) * max(1.0, np.abs(b.astype(np.float64)).max()) * a.shape[1]
+    if largest < 2**53:
+        return (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64)
+    if largest < 2**62:
+        return a @ b.T
+    return np.clip(a.astype(object) @ b.T.astype(object), -(2**63), 2**63 - 1).astype(np.int64)
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, pivots: int = PIVOTS) -> DataFrame:
     """(query_id, rank, vec_id, score): the k vectors with the highest inner product.
 
-    Both inputs are (vec_id bigint, v array<int>) of one length, without nulls; products
-    are exact below 2**53.  A vector is never matched with its own id.  Equal scores rank
-    by the smaller id, repeated rows count once, and fewer than k others give fewer rows.
+    Both inputs are (vec_id bigint, v array<bigint>) of one length, without nulls.  Scores are
+    exact; those beyond 64 bits are held at that limit, in no set order.  A vector is never matched with its own id.
+    Equal scores rank by the smaller id, and fewer than k others give fewer rows.  Repeated rows
+    count once; of an id's different vectors the greatest counts.
     """
     spark = vectors.sparkSession
     ship_package(spark)
+    vectors, queries = (rows.groupBy("vec_id").agg(F.max("v").alias("v")) for rows in (vectors, queries))
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).toPandas()  # at most `pivots` rows
     if chosen.empty:
         return vectors.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0L AS score").limit(0)
@@ -62,7 +74,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, pivots: int = PIVOTS)
             )
 
     cells = _stored(
-        vectors.select("vec_id", "v").mapInArrow(assign, "vec_id bigint, v array<int>, cell int, away double"), "cells"
+        vectors.mapInArrow(assign, "vec_id bigint, v array<bigint>, cell int, away double"), "cells"
     )
     facts = cells.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("r")).toPandas()  # a row per pivot
     centre, count, radius = p[facts.cell], facts.n.to_numpy(), facts.r.to_numpy()
@@ -79,7 +91,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, pivots: int = PIVOTS)
             enough = np.minimum((held <= k).sum(axis=1), len(count) - 1)  # one more than k: the query itself may be inside
             low = np.take_along_axis(middle - reach, order, axis=1)[np.arange(len(q)), enough]
             low = np.where(held[:, -1] > k, low, -np.inf)
-            rows, to = np.nonzero(middle + reach >= low[:, None] - 1e-6 * (1 + np.abs(low[:, None])))
+            rounding = 1e-9 * (1 + (np.abs(middle) + reach).max(axis=1, keepdims=True))
+            rows, to = np.nonzero(middle + reach >= low[:, None] - rounding)
             names = facts.cell.to_numpy()[to]
             copies = np.array([blocks[c] for c in names.tolist()], np.int64)
             rows, names = np.repeat(rows, copies), np.repeat(names, copies)
@@ -91,7 +104,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, pivots: int = PIVOTS)
             )
 
     parts = max(1, -(-queries.count() // QUERY_ROWS))
-    sent = queries.select("vec_id", "v").distinct().mapInArrow(send, "vec_id bigint, v array<int>, cell int, block int")
+    sent = queries.mapInArrow(send, "vec_id bigint, v array<bigint>, cell int, block int")
     sent = sent.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
     of_cell = F.element_at(F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair]), F.col("cell"))
     spread = cells.select(
@@ -100,22 +113,21 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, pivots: int = PIVOTS)
     )
 
     def solve(data: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
         if len(data) and len(asked):
-            data = data.drop_duplicates("vec_id").sort_values("vec_id")
-            ids, x = data.vec_id.to_numpy(), np.stack(data.v.to_list()).astype(np.float64)
+            data = data.sort_values("vec_id")
+            ids, x = data.vec_id.to_numpy(), np.stack(data.v.to_list())
             for at in range(0, len(asked), 256):
                 part = asked.iloc[at : at + 256]
-                scores = np.stack(part.v.to_list()).astype(np.float64) @ x.T
-                scores[part.vec_id.to_numpy()[:, None] == ids] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                top = np.take_along_axis(scores, best, axis=1)
+                scores = exact_products(np.stack(part.v.to_list()), x)
+                # ~score falls as the score rises and can't overflow; one more than k, as the query itself may be inside.
+                best = np.argsort(~scores, axis=1, kind="stable")[:, : k + 1]
                 rows = pd.DataFrame({
-                    "query_id": np.repeat(part.vec_id.to_numpy(), best.shape[1]), "vec_id": ids[best].ravel(), "score": top.ravel()
+                    "query_id": np.repeat(part.vec_id.to_numpy(), best.shape[1]), "vec_id": ids[best].ravel(),
+                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
                 })
-                out.append(rows[np.isfinite(rows.score)])
-        made = pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return made.astype("int64")
+                out.append(rows[rows.query_id != rows.vec_id].groupby("query_id").head(k))
+        return pd.concat(out)
 
     key = ["cell", "block", "part"]
     local = spread.groupBy(*key).cogroup(sent.groupBy(*key)).applyInPandas(solve, "query_id bigint, vec_id bigint, score bigint")
@@ -130,6 +142,6 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """
     rows = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", F.col("embedding").cast("array<double>").alias("e"))
     finite = F.forall("e", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform("e", lambda x: F.floor(x * 1024).cast("int"))
+    whole = F.transform("e", lambda x: F.floor(x * 1024))
     vectors = rows.where(F.col("vec_id").isNotNull() & finite & (F.size("e") > 0)).select("vec_id", whole.alias("v"))
     return top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
