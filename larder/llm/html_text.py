@@ -37,23 +37,29 @@ CHROME_TAGS = set(
     "head nav footer aside form script style noscript template iframe object svg canvas button select textarea dialog menu".split()
 )
 CHROME_ROLES = set("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar".split())
-#: Words in class and id names of page furniture.
+#: Words in class and id names of page furniture, wherever it stands.
 CHROME_NAMES = set(
-    "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice popup modal overlay newsletter "
-    "subscribe nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead share sharing social related "
-    "comment comments disqus".split()
+    "ad ads advert adverts advertisement sponsored promo cookie cookies consent popup modal newsletter subscribe navbar "
+    "breadcrumb breadcrumbs sidebar share sharing social comment comments disqus".split()
 )
+#: The same outside articles only; within one, they may name its own sections.
+PAGE_NAMES = set("banner notice overlay nav navigation menu footer masthead related".split())
 
 
 class Element:
-    __slots__ = ("tag", "chrome", "main", "children")
+    __slots__ = ("tag", "chrome", "main", "article", "children")
 
-    def __init__(self, tag: str, attrs: dict[str, str | None]) -> None:
+    def __init__(self, tag: str, attrs: dict[str, str | None], article: bool = False) -> None:
         names = set(re.split(r"[^a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()))
         role = (attrs.get("role") or "").lower()
         self.tag, self.children = tag, []
-        self.chrome = tag in CHROME_TAGS or role in CHROME_ROLES or "hidden" in attrs or bool(names & CHROME_NAMES and tag not in ("html", "body"))
+        named = names & CHROME_NAMES or not article and names & PAGE_NAMES
+        self.chrome = (
+            tag in CHROME_TAGS or role in CHROME_ROLES or "hidden" in attrs or bool(named and tag not in ("html", "body"))
+            or tag == "header" and not article
+        )
         self.main = 0 if self.chrome else 2 if tag == "article" else 1 if tag == "main" or role == "main" else 0
+        self.article = article or self.main == 2
 
 
 class _Tree(HTMLParser):
@@ -95,7 +101,7 @@ class _Tree(HTMLParser):
             self._end("p")
         if tag == "li":
             self._end("li")
-        element = Element(tag, dict(attrs))
+        element = Element(tag, dict(attrs), self.open[-1].article)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)

@@ -77,6 +77,16 @@ def test_recurring_blocks_leave_articles_and_text_beside_them_stays(spark):
     assert got == {i: f"Title {i}\nStory {i}\nAddendum {i}" for i in range(8)} | {i: "One story\nTwo parts" for i in range(10, 18)}
 
 
+def test_headers_and_named_sections_belong_to_their_article(spark):
+    page = (
+        "<body><header><h1>Daily {0}</h1></header><div class='related'>More {0}</div><article><header><h1>Title {0}</h1></header>"
+        "<p>Story {0}</p><section class='related-work'><p>Others {0}</p></section><div class='share-bar'>Send {0}</div></article></body>"
+    )
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)] + [(9, "http://b.example/", page.format(9))]
+    got = {r.page_id: r.text for r in html_text.extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\nStory {i}\nOthers {i}" for i in [*range(8), 9]}
+
+
 def test_budget_goes_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 1.0, 10.0), ("a", "y", 1.0, 500.0), ("b", "z", 2.0, 500.0)], "d string, s string, weight double, capacity double")
     got = {r.s: r.budget for r in mixture.leaf_budgets(leaves, ["d", "s"], 200.0).collect()}
