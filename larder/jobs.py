@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.plans import inventory, marts, model, profiles, quality, questions, retrieval, staging
+from larder.plans import history, inventory, marts, model, profiles, quality, questions, retrieval, staging
 from larder.plans.catalog import RECORDS_TABLE, ProductCatalog
 from larder.plans.warehouse import DEFAULT_DATASET, Warehouse, fact_view, refresh, staged_view, validate
 from larder.session import warehouse_root
@@ -19,6 +19,9 @@ from larder.sources import dump
 from larder.sources.tables import read_table, spread
 
 
+MARTS = ("mart_category_quality", "mart_brand_quality", "mart_country_profile")
+
+
 def _catalog(spark: SparkSession, folder: str) -> ProductCatalog:
     return ProductCatalog.from_folder(spark, folder)
 
@@ -197,6 +200,11 @@ def monthly_partition_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.monthly_partition_profile(cat.staged, cat.fact_rows)
 
 
+def category_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Products and A/B share per category, as the catalog stood at every month's end."""
+    return history.category_quality_trend(_catalog(spark, folder).staged_with_lineage)
+
+
 def category_dimension_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Dimension categories that no current product uses."""
     cat = _catalog(spark, folder)
@@ -271,6 +279,19 @@ def refresh_from_stage(
     return refresh(_warehouse(spark, dataset), _records_location(folder), mode, stages)
 
 
+def dump_to_marts(spark: SparkSession, dump_path: str, mode: str = "full", dataset: str = DEFAULT_DATASET) -> DataFrame:
+    """Build a dataset's whole warehouse from a downloaded gzip dump; one row per mart and group.
+
+    The mode names the raw folder that the dump is ingested into.  A wrong mode or a dump
+    without a needed column fails before anything is written.
+    """
+    validate(mode, ["raw"])
+    wh = _warehouse(spark, dataset)
+    dump.ingest_dump(spark, dump_path, wh.root, dataset, mode, overwrite=True, numbered=True)
+    refresh(wh, None, mode)
+    return marts.side_by_side(*[wh.read(name) for name in MARTS])
+
+
 def table_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh, then read back the 14 published table and column descriptions."""
     refresh_warehouse(spark, folder).collect()
@@ -321,14 +342,14 @@ def check_mart_invariants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_mart_invariants(_checked_tables(spark, folder))
 
 
-def check_data_contract(spark: SparkSession, folder: str) -> DataFrame:
-    """The data contract as pass/fail rows."""
-    return quality.check_data_contract(_checked_tables(spark, folder))
+def check_data_contract(spark: SparkSession, dataset: str = DEFAULT_DATASET) -> DataFrame:
+    """The data contract as pass/fail rows, checked on the stored tables."""
+    return quality.check_data_contract(quality.ModelTables.from_warehouse(_warehouse(spark, dataset)))
 
 
-def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Mart and dimension totals against the fact and staging counts."""
-    return quality.mart_reconciliation(_checked_tables(spark, folder))
+def mart_reconciliation(spark: SparkSession, dataset: str = DEFAULT_DATASET) -> DataFrame:
+    """Mart and dimension totals against the fact and staging counts, all of the stored tables."""
+    return quality.mart_reconciliation(quality.ModelTables.from_warehouse(_warehouse(spark, dataset)))
 
 
 def acceptance_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,18 @@ def country_profile(fact: DataFrame) -> DataFrame:
     )
 
 
+def side_by_side(category: DataFrame, brand: DataFrame, country: DataFrame) -> DataFrame:
+    """The measures that all three marts have, one row per ``mart`` and ``group_name``."""
+    def named(mart: str, rows: DataFrame, group: str) -> DataFrame:
+        return rows.select(
+            F.lit(mart).alias("mart"), F.col(group).alias("group_name"), "products_cnt", "pct_nutriscore_ab",
+            "avg_energy_kcal_100g", "avg_sugars_100g",
+        )
+
+    both = named("category", category, "main_category_en").unionByName(named("brand", brand, "brand_name"))
+    return both.unionByName(named("country", country, "primary_country_en"))
+
+
 def approx_distinct_brands_per_category(fact: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Distinct brands per category estimated with HyperLogLog++, exact product counts.
 

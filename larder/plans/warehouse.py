@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from larder.plans import marts, model, staging
-from larder.schema import FACT_COLUMNS, PARTITION_COLUMN, STAGING_COLUMNS
+from larder.schema import FACT_COLUMNS, PARTITION_COLUMN, RAW_COLUMNS, SOURCE_TO_RAW, STAGING_COLUMNS
+from larder.sources.dump import raw_location
+from larder.sources.raw_table import register_raw_table
 from larder.sources.tables import spread
 
 DEFAULT_DATASET = "food_catalog"
@@ -137,21 +139,36 @@ class Warehouse:
         chunk file and line as ``source_path`` and ``source_line``.  Returns
         the raw row count, which Parquet answers from file footers.
         """
-        from larder.schema import SOURCE_TO_RAW
+        records = self._new_records_table()
+        self.spark.sql(f"CREATE TABLE {records} USING parquet LOCATION '{location}'")
+        columns = ", ".join(f"`{src}` AS {raw}" for src, raw in SOURCE_TO_RAW)
+        return self._view_records(f"{columns}, source_file AS source_path, line_no AS source_line")
+
+    def register_raw_files(self, mode: str) -> int:
+        """Make the raw layer a view over the numbered CSV files ingested for ``mode``; return its row count.
+
+        A dump's records are spread over the files at random, so ``source_path`` is the folder
+        and ``source_line`` the record's number in the dump: the later record ranks as the newer one.
+        """
+        location = raw_location(self.root, self.dataset, mode)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            raise MissingTableError(f"no raw files at {location}; ingest a dump in mode {mode!r} first")
+        register_raw_table(self.spark, location, self._new_records_table(), numbered=True)
+        return self._view_records(f"{', '.join(RAW_COLUMNS)}, '{location}' AS source_path, source_line")
 
+    def _new_records_table(self) -> str:
+        """Name of the table below the raw view, free to be made anew."""
         self.ensure_layers(self.raw_db)
-        records = f"{self.raw_db}.{self.dataset}_records"
-        view = self.spec("raw").qualified
+        records, view = f"{self.raw_db}.{self.dataset}_records", self.spec("raw").qualified
         if self.spark.catalog.tableExists(view):
-            kind = "VIEW" if self._is_view(self.spec("raw")) else "TABLE"
-            self.spark.sql(f"DROP {kind} {view}")
+            self.spark.sql(f"DROP {'VIEW' if self._is_view(self.spec('raw')) else 'TABLE'} {view}")
         self.spark.sql(f"DROP TABLE IF EXISTS {records}")
-        self.spark.sql(f"CREATE TABLE {records} USING parquet LOCATION '{location}'")
-        columns = ", ".join(f"`{src}` AS {raw}" for src, raw in SOURCE_TO_RAW)
-        self.spark.sql(
-            f"CREATE VIEW {view} AS SELECT {columns}, source_file AS source_path, line_no AS source_line "
-            f"FROM {records}"
-        )
+        return records
+
+    def _view_records(self, columns: str) -> int:
+        view = self.spec("raw").qualified
+        self.spark.sql(f"CREATE VIEW {view} AS SELECT {columns} FROM {self.raw_db}.{self.dataset}_records")
         return self.spark.table(view).count()
 
     def _registered_location(self, spec: TableSpec) -> str:
@@ -288,18 +305,20 @@ def refresh(
     ``raw`` is either the location of Parquet record files, which the raw
     stage registers in place (no copy), or a DataFrame of raw rows (raw
     column names plus ``source_path`` and ``source_line``), which it writes as
-    the raw table.  Only the raw stage uses it.  Returns one row per table
+    the raw table.  Without it, the raw stage takes the files last ingested
+    for ``mode``, which chooses nothing else.  Returns one row per table
     written, with its row count.
     """
     order = validate(mode, stages)
-    if "raw" in order and raw is None:
-        raise ValueError("the raw stage needs raw rows")
     spark = warehouse.spark
     warehouse.ensure_layers()
     counts: list[tuple[str, int]] = []
     for stage in order:
         if stage == "raw":
-            rows = warehouse.register_records(raw) if isinstance(raw, str) else warehouse.replace("raw", raw)
+            if raw is None:
+                rows = warehouse.register_raw_files(mode)
+            else:
+                rows = warehouse.register_records(raw) if isinstance(raw, str) else warehouse.replace("raw", raw)
             counts.append(("raw", rows))
         elif stage == "staging":
             staged = staging.stage_with_lineage(spread(warehouse.read("raw")))

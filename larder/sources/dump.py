@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators.keys import with_dense_id
-from larder.schema import DUMP_HEADER_NAMES, SOURCE_TO_RAW
+from larder.schema import DUMP_HEADER_NAMES, SOURCE_LINE, SOURCE_TO_RAW
 
 #: Header name in the dump of each source column the raw table keeps, in raw order.
 NEEDED_DUMP_COLUMNS = [(DUMP_HEADER_NAMES.get(src, src), raw) for src, raw in SOURCE_TO_RAW]
@@ -140,13 +140,20 @@ def ingest_dump(
     mode: str = "full",
     max_rows: int | None = None,
     overwrite: bool = False,
+    numbered: bool = False,
 ) -> str:
-    """Dump to raw folder: read, project, optionally cap in file order, write.  Returns the folder."""
+    """Dump to raw folder: read, project, optionally cap in file order, write.  Returns the folder.
+
+    ``numbered`` adds each record's number in the dump as the last column, so that its order
+    survives the spread over many files.
+    """
     if mode not in MODE_ROWS:
         raise ValueError(f"mode must be one of {tuple(MODE_ROWS)}, got {mode!r}")
     rows = project_source_columns(read_dump(spark, dump_path))
     if max_rows is not None:
         rows = head_sample(rows, max_rows)
+    if numbered:
+        rows = rows.withColumn(SOURCE_LINE, F.monotonically_increasing_id() + 1)
     target = raw_location(root, dataset, mode)
     write_raw_csv(rows, target, overwrite=overwrite)
     return target
