@@ -454,6 +454,11 @@ def retrieve_instructions(spark: SparkSession, folder: str) -> DataFrame:
     return retrieval.retrieve(*_vectors(spark, folder), "instructions")
 
 
+def assistant_context(spark: SparkSession, folder: str) -> DataFrame:
+    """All context of every question in one run: tables, columns, past questions, examples, instructions."""
+    return retrieval.assistant_context(*_vectors(spark, folder))
+
+
 def similarity_top_k(
     spark: SparkSession, folder: str, kinds=None, k: int | None = 10, threshold: float | None = None
 ) -> DataFrame:

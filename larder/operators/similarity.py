@@ -2,18 +2,21 @@
 
 Exact search scores every (query, item) pair, but never as rows: item
 partitions are scored in executor tasks against a broadcast slice of the
-normalized query matrix with one matrix product per chunk, and each task
-emits only its own best ``k`` items per query (or the items above the
-threshold).  The final ranking is a ``row_number`` per query over those
-candidates, with a partial per-task limit before the shuffle.
+normalized query matrix, a bounded block of scores at a time.  A task keeps a
+running best ``k`` per query and kind of item, so one scan serves several
+kinds, each with its own limit and threshold; a pair below the ``k`` best so
+far is dropped at once.  The final ranking is a ``row_number`` per query and
+kind over what the tasks kept.
 
 The broadcast slice holds at most ``max_broadcast_bytes`` of query vectors;
-more queries are processed as several slices, one scoring pass each.
+more queries are processed as several slices, one scoring pass each.  A task
+holds that slice, a block of ``BLOCK_SCORES`` scores, and ``k`` items for each
+query and kind.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -23,9 +26,12 @@ from pyspark.sql import functions as F
 from larder.operators.keys import with_dense_id
 from larder.session import ship_package
 
-PAIR_SCHEMA = "question_id bigint, item_id bigint, score double"
-#: Items scored per matrix product inside a task.
-ITEM_CHUNK = 2048
+#: Limit (or None) and least score (or None) for each kind of item.
+Wanted = Mapping[str, tuple[int | None, float | None]]
+
+PAIR_SCHEMA = "kind string, question_id bigint, item_id bigint, score double"
+#: Scores computed by one matrix product inside a task.
+BLOCK_SCORES = 1 << 22
 #: Upper bound on the broadcast query slice (float64 unit vectors plus ids).
 DEFAULT_MAX_BROADCAST_BYTES = 256 << 20
 
@@ -36,108 +42,130 @@ def _unit_rows(vectors) -> np.ndarray:
     return m / norms[:, None]
 
 
-def _best_pairs(scores: np.ndarray, qids: np.ndarray, iids: np.ndarray, k: int | None, threshold: float | None):
-    """Rows (question, item, score) kept from one score block (items x queries).
+class _RunningBest:
+    """The best ``k`` items of each query so far, ties to the smaller id."""
 
-    Scores are rounded to 12 decimals first: equal vectors can differ in the last bit
-    between blocks, and must tie.
-    """
-    scores = np.round(scores, 12)
-    if threshold is not None:
-        mask = scores >= threshold
-    else:
-        mask = np.ones(scores.shape, dtype=bool)
-    if k is not None and scores.shape[0] > k:
-        # Per query, keep the k best items of this block under (score desc, item asc).
-        order = np.lexsort((np.broadcast_to(iids[:, None], scores.shape), -scores), axis=0)
-        keep = np.zeros(scores.shape, dtype=bool)
-        np.put_along_axis(keep, order[:k], True, axis=0)
-        mask &= keep
-    rows, cols = np.nonzero(mask)
-    return pd.DataFrame({"question_id": qids[cols], "item_id": iids[rows], "score": scores[rows, cols]})
+    def __init__(self, n_queries: int, k: int):
+        self.k = k
+        #: Score that a further item must reach.
+        self.floor = np.full(n_queries, -np.inf)
+        self.queries, self.items, self.scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
+    def add(self, queries: np.ndarray, items: np.ndarray, scores: np.ndarray) -> None:
+        queries, items, scores = (np.concatenate(x) for x in ((self.queries, queries), (self.items, items), (self.scores, scores)))
+        order = np.lexsort((items, -scores, queries))
+        queries = queries[order]
+        place = np.arange(len(queries)) - np.searchsorted(queries, queries)
+        kept = order[place < self.k]
+        self.floor[queries[place == self.k - 1]] = scores[order[place == self.k - 1]]
+        self.queries, self.items, self.scores = queries[place < self.k], items[kept], scores[kept]
 
 
-def _scorer(broadcast, k: int | None, threshold: float | None, probes=None):
-    """Score item batches against the broadcast queries.
+def _pairs(kind: str, qids: np.ndarray, queries: np.ndarray, items: np.ndarray, scores: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"kind": kind, "question_id": qids[queries], "item_id": items, "score": scores})
+
+
+def _scorer(broadcast, wanted: Wanted, probes=None):
+    """Score batches of items (item_id, embedding, kind) against the broadcast queries.
 
     With ``probes`` (a broadcast boolean matrix, queries x clusters), each
-    item is scored only against the queries that probe its cluster.
+    item is scored only against the queries that probe its cluster.  Scores are rounded to
+    12 decimals: equal vectors can differ in the last bit between blocks, and must tie.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         qids, qmat = broadcast.value
-        probe = None if probes is None else probes.value
-        pending = []
+        best = {kind: _RunningBest(len(qids), k) for kind, (k, _) in wanted.items() if k is not None}
+        chunk = max(1, BLOCK_SCORES // len(qids))
         for batch in batches:
-            for start in range(0, len(batch), ITEM_CHUNK):
-                part = batch.iloc[start:start + ITEM_CHUNK]
-                imat = _unit_rows(np.stack(part["embedding"].to_numpy()))
-                iids = part["item_id"].to_numpy(dtype=np.int64)
-                if probe is None:
-                    pending.append(_best_pairs(imat @ qmat.T, qids, iids, k, threshold))
-                    continue
-                clusters = part["cluster"].to_numpy()
-                for c in np.unique(clusters):
-                    rows = clusters == c
-                    cols = np.nonzero(probe[:, c])[0]
-                    if cols.size == 0:
+            for start in range(0, len(batch), chunk):
+                part = batch.iloc[start:start + chunk]
+                groups = ["kind"] if probes is None else ["kind", "cluster"]
+                for key, rows in part.groupby(groups):
+                    columns = np.arange(len(qids)) if probes is None else np.flatnonzero(probes.value[:, key[1]])
+                    if not columns.size:
                         continue
-                    scores = imat[rows] @ qmat[cols].T
-                    pending.append(_best_pairs(scores, qids[cols], iids[rows], k, threshold))
-        if pending:
-            found = pd.concat(pending, ignore_index=True)
-            if k is not None:
-                found = (
-                    found.sort_values(["question_id", "score", "item_id"], ascending=[True, False, True])
-                    .groupby("question_id", sort=False)
-                    .head(k)
-                )
-            yield found
+                    (k, threshold), items = wanted[key[0]], rows["item_id"].to_numpy(dtype=np.int64)
+                    asked = qmat if probes is None else qmat[columns]
+                    scores = np.round(_unit_rows(np.stack(rows["embedding"].to_numpy())) @ asked.T, 12)
+                    least = np.full(len(columns), -np.inf if threshold is None else threshold)
+                    if k is not None:
+                        least = np.maximum(least, best[key[0]].floor[columns])
+                    row, column = np.nonzero(scores >= least)
+                    found = columns[column], items[row], scores[row, column]
+                    if k is None:
+                        yield _pairs(key[0], qids, *found)
+                    else:
+                        best[key[0]].add(*found)
+        for kind, kept in best.items():
+            yield _pairs(kind, qids, kept.queries, kept.items, kept.scores)
 
     return run
 
 
-def _rank(pairs: DataFrame, k: int | None) -> DataFrame:
-    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
+def _rank(pairs: DataFrame, wanted: Wanted) -> DataFrame:
+    w = Window.partitionBy("question_id", "kind").orderBy(F.col("score").desc(), F.col("item_id").asc())
     ranked = pairs.withColumn("rank", F.row_number().over(w))
-    if k is not None:
-        ranked = ranked.where(F.col("rank") <= k)
-    return ranked.select("question_id", "item_id", "score", F.col("rank").cast("int"))
+    limits = {kind: k for kind, (k, _) in wanted.items() if k is not None}
+    if len(limits) == len(wanted):
+        ranked = ranked.where(F.col("rank") <= max(limits.values()))
+    for kind, k in limits.items():
+        ranked = ranked.where((F.col("rank") <= k) | (F.col("kind") != kind))
+    return ranked.select("question_id", "kind", "item_id", "score", F.col("rank").cast("int"))
 
 
-def cosine_top_k(
+def _one_kind(items: DataFrame) -> DataFrame:
+    return items.withColumn("kind", F.lit(""))
+
+
+def cosine_best_by_kind(
     queries: DataFrame,
     items: DataFrame,
-    k: int | None = 10,
-    threshold: float | None = None,
+    wanted: Wanted,
     dim: int = 1024,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Exact top-``k`` items per query by cosine similarity, optionally above ``threshold``.
+    """Exact best items per query and kind by cosine similarity, from one scan of the items.
 
-    ``queries``: (question_id, embedding); ``items``: (item_id, embedding);
-    both already restricted to usable vectors of length ``dim``.  Returns
-    (question_id, item_id, score, rank), rank 1 = best; ties go to the
-    smaller item id.
+    ``queries``: (question_id, embedding); ``items``: (item_id, embedding, kind);
+    both already restricted to usable vectors of length ``dim``.  Items of kinds that are not
+    ``wanted`` are left out.  Returns (question_id, kind, item_id, score, rank), rank 1 = best;
+    ties go to the smaller item id.
     """
-    if k is not None and k <= 0:
-        raise ValueError(f"k must be positive, got {k}")
-    if k is None and threshold is None:
-        raise ValueError("give k, threshold or both")
+    for k, threshold in wanted.values():
+        if k is not None and k <= 0:
+            raise ValueError(f"k must be positive, got {k}")
+        if k is None and threshold is None:
+            raise ValueError("give k, threshold or both")
     spark = queries.sparkSession
     ship_package(spark)
     n_queries = queries.count()
     if n_queries == 0:
-        return spark.createDataFrame([], PAIR_SCHEMA + ", rank int")
-    items = items.select("item_id", "embedding")
+        return spark.createDataFrame([], "question_id bigint, kind string, item_id bigint, score double, rank int")
+    items = items.where(F.col("kind").isin(*wanted)).select("item_id", "embedding", "kind")
     found = None
     for block in _query_slices(queries, n_queries, dim, max_broadcast_bytes):
         rows = block.select("question_id", "embedding").collect()
         qids = np.array([r.question_id for r in rows], dtype=np.int64)
         qmat = _unit_rows([r.embedding for r in rows])
         broadcast = spark.sparkContext.broadcast((qids, qmat))
-        part = items.mapInPandas(_scorer(broadcast, k, threshold), PAIR_SCHEMA)
+        part = items.mapInPandas(_scorer(broadcast, wanted), PAIR_SCHEMA)
         found = part if found is None else found.unionByName(part)
-    return _rank(found, k)
+    return _rank(found, wanted)
+
+
+def cosine_top_k(
+    queries: DataFrame,
+    items: DataFrame,
+    k: int | None = 10,
+    threshold: float | None = None,
+    dim: int = 1024,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Exact top-``k`` items (item_id, embedding) per query, optionally above ``threshold``.
+
+    As ``cosine_best_by_kind``, with all items of one kind and no such column.
+    """
+    return cosine_best_by_kind(queries, _one_kind(items), {"": (k, threshold)}, dim, max_broadcast_bytes).drop("kind")
 
 
 def _query_slices(queries: DataFrame, n_queries: int, dim: int, max_broadcast_bytes: int) -> list[DataFrame]:
@@ -192,7 +220,8 @@ def approx_cosine_top_k(
     n_items = items.count()
     n_queries = queries.count()
     if n_items == 0 or n_queries == 0:
-        return spark.createDataFrame([], PAIR_SCHEMA + ", rank int")
+        return spark.createDataFrame([], "question_id bigint, item_id bigint, score double, rank int")
+    wanted = {"": (k, threshold)}
     n_clusters = clusters or max(1, round(n_items ** 0.5))
     n_clusters = max(1, min(n_clusters, n_items))
     if n_clusters >= 2:
@@ -210,6 +239,7 @@ def approx_cosine_top_k(
         centers = _unit_rows([[r.v for r in mean]])
         assigned = items.select("item_id", "embedding", F.lit(0).alias("cluster"))
 
+    assigned = _one_kind(assigned)
     centers_b = spark.sparkContext.broadcast(centers)
 
     def closeness(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -254,12 +284,12 @@ def approx_cosine_top_k(
         take[:, sizes == 0] = False
         q_b = spark.sparkContext.broadcast((qids, qmat))
         first = assigned.mapInPandas(
-            _scorer(q_b, k, threshold, spark.sparkContext.broadcast(take)), PAIR_SCHEMA
+            _scorer(q_b, wanted, spark.sparkContext.broadcast(take)), PAIR_SCHEMA
         ).checkpoint(eager=True)
         part = first
         if refine:
             # Clusters whose bound could still beat a query's current k-th score.
-            kth = {r.question_id: r.score for r in _rank(first, k).where(F.col("rank") == k).collect()}
+            kth = {r.question_id: r.score for r in _rank(first, wanted).where(F.col("rank") == k).collect()}
             floor = np.array([kth.get(int(qid), -np.inf) for qid in qids]) + slack
             more = (bound >= floor[:, None]) & ~take
             if threshold is not None:
@@ -267,8 +297,8 @@ def approx_cosine_top_k(
             more[:, sizes == 0] = False
             if more.any():
                 second = assigned.mapInPandas(
-                    _scorer(q_b, k, threshold, spark.sparkContext.broadcast(more)), PAIR_SCHEMA
+                    _scorer(q_b, wanted, spark.sparkContext.broadcast(more)), PAIR_SCHEMA
                 )
                 part = first.unionByName(second)
         found = part if found is None else found.unionByName(part)
-    return _rank(found, k)
+    return _rank(found, wanted).drop("kind")

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.vectors import EMBEDDING_DIM, is_usable_vector, is_zero_vector
-from larder.operators.similarity import approx_cosine_top_k, cosine_top_k
+from larder.operators.similarity import approx_cosine_top_k, cosine_best_by_kind, cosine_top_k
+from larder.operators.skew import split_hot_join
 
 KINDS = ("table", "column", "past_question", "sql_pair", "instruction")
 
@@ -72,6 +73,31 @@ def retrieve(questions: DataFrame, items: DataFrame, preset: str) -> DataFrame:
     return similarity_top_k(questions, items, [kind], k, threshold)
 
 
+def assistant_context(questions: DataFrame, items: DataFrame) -> DataFrame:
+    """Everything the assistant is told about each question: a list of item ids per preset, best first.
+
+    All presets are answered in one scan of the items.  Questions without finds, or without a usable
+    vector, have empty lists.  ``context_chars`` is the length of all listed items together.
+    """
+    usable = items.where(is_usable_vector("embedding", EMBEDDING_DIM))
+    found = cosine_best_by_kind(usable_questions(questions), usable, {kind: (k, least) for kind, k, least in PRESETS.values()})
+    # Some items, such as the main tables, belong to very many questions.
+    sizes = items.select("item_id", F.char_length("content").alias("chars"))
+    found = split_hot_join(found, sizes, ["item_id"], spread="question_id")
+
+    def ids(kind: str) -> Column:
+        ranked = F.collect_list(F.when(F.col("kind") == kind, F.struct("rank", "item_id")))
+        return F.transform(F.sort_array(ranked), lambda x: x.item_id)
+
+    lists = {f"{name.removesuffix('s')}_ids": ids(kind) for name, (kind, _, _) in PRESETS.items()}
+    context = found.groupBy("question_id").agg(*[made.alias(name) for name, made in lists.items()], F.sum("chars").alias("chars"))
+    none = F.array().cast("array<bigint>")
+    return questions.select("question_id").join(context, "question_id", "left").select(
+        "question_id", *[F.coalesce(name, none).alias(name) for name in lists],
+        F.coalesce("chars", F.lit(0)).cast("bigint").alias("context_chars"),
+    )
+
+
 def embedding_quality_report(items: DataFrame, questions: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     """Null, wrong-length and all-zero vectors per table and kind, and the usable rest."""
     def report(df: DataFrame, source: str, kind) -> DataFrame:

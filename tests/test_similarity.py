@@ -5,6 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from larder import jobs
+from larder.operators import similarity
 from larder.operators.similarity import approx_cosine_top_k, cosine_top_k
 
 
@@ -100,10 +104,36 @@ def test_approximate_search_on_a_one_item_corpus(spark):
     assert got == [(1, 7, 1), (2, 7, 1)]
 
 
-def test_small_corpora_use_the_exact_scan(spark):
+def test_approximate_equals_exact_on_a_small_corpus(spark):
     rng = np.random.default_rng(5)
     items = list(enumerate(_clustered(rng, 3, 10, 8, 0.3), start=1))
     queries = list(enumerate(_clustered(rng, 3, 2, 8, 0.3), start=500))
     q, it = _frames(spark, queries, items)
     exact = {(r.question_id, r.item_id, r.rank) for r in cosine_top_k(q, it, k=4, dim=8).collect()}
     assert {(r.question_id, r.item_id, r.rank) for r in approx_cosine_top_k(q, it, k=4, dim=8).collect()} == exact
+
+
+def test_running_best_keeps_ties_in_order():
+    best, made, rows = similarity._RunningBest(3, 4), np.random.default_rng(1), []
+    for _ in range(20):
+        found = made.integers(0, 3, 15), made.integers(0, 500, 15), np.round(made.random(15), 1)
+        best.add(*found)
+        rows += zip(*[x.tolist() for x in found])
+    expected = [r for q in range(3) for r in sorted((q, -s, i) for p, i, s in rows if p == q)[:4]]
+    assert [(q, -s, i) for q, i, s in zip(best.queries.tolist(), best.items.tolist(), best.scores.tolist())] == expected
+
+
+@pytest.mark.parametrize("which", ["sf_tiny", "odd_dir"])
+def test_context_lists_equal_the_single_retrievals(request, spark, which):
+    folder = request.getfixturevalue(which)
+    got = {r.question_id: r for r in jobs.assistant_context(spark, folder).collect()}
+    assert set(got) == {r.question_id for r in spark.read.parquet(f"{folder}/user_questions.parquet").select("question_id").collect()}
+    chars = {r.item_id: r.n for r in spark.read.parquet(f"{folder}/catalog_vectors.parquet").select("item_id", F.length("content").alias("n")).collect()}
+    listed = dict.fromkeys(got, 0)
+    for preset in ("tables", "columns", "past_questions", "sql_pairs", "instructions"):
+        lists = {q: [] for q in got}
+        for r in getattr(jobs, f"retrieve_{preset}")(spark, folder).orderBy("question_id", "rank").collect():
+            lists[r.question_id].append(r.item_id)
+            listed[r.question_id] += chars[r.item_id]
+        assert {q: r[f"{preset[:-1]}_ids"] for q, r in got.items()} == lists
+    assert {q: r.context_chars for q, r in got.items()} == listed
