@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans import history, inventory, marts, model, profiles, quality, questions, retrieval, staging
 from larder.plans.catalog import RECORDS_TABLE, ProductCatalog
-from larder.plans.warehouse import DEFAULT_DATASET, Warehouse, fact_view, refresh, staged_view, validate
-from larder.session import warehouse_root
+from larder.plans.warehouse import DEFAULT_DATASET, Warehouse, fact_view, refresh, refresh_with_changes, staged_view, validate
+from larder.session import shared_dir, warehouse_root
 from larder.sources import dump
 from larder.sources.tables import read_table, spread
 
@@ -292,6 +292,12 @@ def dump_to_marts(spark: SparkSession, dump_path: str, mode: str = "full", datas
     return marts.side_by_side(*[wh.read(name) for name in MARTS])
 
 
+def refresh_change_report(spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
+    """Refresh a stored warehouse from the record table, and report how each group of the marts changed."""
+    shared_dir(spark)
+    return refresh_with_changes(_warehouse(spark, dataset), _records_location(folder))
+
+
 def table_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh, then read back the 14 published table and column descriptions."""
     refresh_warehouse(spark, folder).collect()

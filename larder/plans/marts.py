@@ -78,6 +78,16 @@ def side_by_side(category: DataFrame, brand: DataFrame, country: DataFrame) -> D
     return both.unionByName(named("country", country, "primary_country_en"))
 
 
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Products and A/B share of every group in two states of the marts, as ``side_by_side`` gives them."""
+    def state(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("mart", "group_name", F.col("products_cnt").alias(f"products_{name}"), F.col("pct_nutriscore_ab").alias(f"pct_ab_{name}"))
+
+    count = lambda name: F.coalesce(f"products_{name}", F.lit(0)).cast("bigint").alias(f"products_{name}")
+    both = state(before, "before").join(state(after, "after"), ["mart", "group_name"], "full")
+    return both.select("mart", "group_name", count("before"), count("after"), "pct_ab_before", "pct_ab_after")
+
+
 def approx_distinct_brands_per_category(fact: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Distinct brands per category estimated with HyperLogLog++, exact product counts.
 

@@ -10,6 +10,7 @@ every undated row) over several tasks instead of one.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -27,6 +28,12 @@ MODES = ("sample", "full")
 #: Pipeline stages, in run order.
 STAGES = ("raw", "staging", "dimensions", "fact", "marts")
 
+#: Tables that a refresh writes.
+STORED_TABLES = (
+    "products_stg", "dim_nutriscore", "dim_main_category", "fact_products_current",
+    "mart_category_quality", "mart_brand_quality", "mart_country_profile",
+)
+
 #: Table descriptions, published after every replacement.
 TABLE_DESCRIPTIONS = {
     "fact_products_current": "Newest usable version of every product, cleaned, typed and range-checked.",
@@ -65,15 +72,28 @@ class TableSpec:
 
 
 class Warehouse:
-    """Tables of one dataset under one root folder."""
+    """Tables of one dataset under one root folder.
+
+    A refresh can also build all tables ``beside`` the stored ones: in namespaces and a folder of
+    their own, which ``adopt`` then makes the place of the dataset's tables.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET):
+    def __init__(self, spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET, beside: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.dataset = dataset
-        self.raw_db = "raw_ext"
-        self.stg_db = f"{dataset}_stg"
-        self.marts_db = f"{dataset}_marts"
+        self._suffix = "_beside" if beside else ""
+        self.raw_db = f"raw_ext{self._suffix}"
+        self.stg_db = f"{dataset}_stg{self._suffix}"
+        self.marts_db = f"{dataset}_marts{self._suffix}"
+        self.base = f"{self.root}/{dataset}-{time.time_ns()}" if beside else self._newest_base()
+
+    def _newest_base(self) -> str:
+        """Folder of the last complete refresh beside the stored tables; the root if there was none."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.dataset}-*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        names = [status.getPath().getParent().getName() for status in found or []]
+        return f"{self.root}/{max(names)}" if names else self.root
 
     # Layout.
 
@@ -93,7 +113,7 @@ class Warehouse:
         return TableSpec(self.marts_db, table)
 
     def location(self, spec: TableSpec) -> str:
-        return f"{self.root}/{spec.database}/{spec.name}"
+        return f"{self.base}/{spec.database.removesuffix(self._suffix)}/{spec.name}"
 
     def ensure_layers(self, *databases: str) -> None:
         """Create the raw, staging and marts namespaces, or only those named, if they do not exist."""
@@ -128,6 +148,20 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {spec.qualified}")
         return self._reattach(spec)
 
+    def adopt(self, beside: "Warehouse") -> None:
+        """Take the tables of a complete refresh as this warehouse's own.
+
+        One marker file decides, so a stop leaves either all old tables or all new ones.  The
+        old files stay where they are.
+        """
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{beside.base}/_SUCCESS")
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(path, True).close()
+        self.base = beside.base
+        for table in STORED_TABLES:
+            self.exists(table)
+            self.publish_descriptions(table)
+            self.spark.sql(f"DROP TABLE IF EXISTS {beside.spec(table).qualified}")
+
     def _is_view(self, spec: TableSpec) -> bool:
         return self.spark.catalog.getTable(spec.qualified).tableType == "VIEW"
 
@@ -193,9 +227,19 @@ class Warehouse:
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
             return False
         self.ensure_layers(spec.database)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {spec.qualified} USING parquet LOCATION '{path}'")
-        if spec.partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {spec.qualified}")
+        if not spec.partition_by:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {spec.qualified} USING parquet LOCATION '{path}'")
+            return True
+        # The files hold neither the partition column nor its description, so the columns are written out.
+        texts = {c: text.replace("'", "\\'") for c, text in FACT_COLUMN_DESCRIPTIONS.items() if spec.name == "fact_products_current"}
+        columns = ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}" + (f" COMMENT '{texts[f.name]}'" if f.name in texts else "")
+            for f in self.spark.read.parquet(path).schema
+        )
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {spec.qualified} ({columns}) USING parquet PARTITIONED BY ({spec.partition_by}) LOCATION '{path}'"
+        )
+        self.spark.sql(f"MSCK REPAIR TABLE {spec.qualified}")
         return True
 
     def read(self, table: str) -> DataFrame:
@@ -342,6 +386,23 @@ def refresh(
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def refresh_with_changes(warehouse: Warehouse, location: str, mode: str = "full") -> DataFrame:
+    """Rebuild every table from the record files at ``location``, and compare the marts before and after.
+
+    One row per mart and group of either side.  The new tables are built beside the stored ones, which can
+    be read all the while and stay in force if the refresh stops.
+    """
+    names = [name for name in STORED_TABLES if name.startswith("mart_")]
+    beside = Warehouse(warehouse.spark, warehouse.root, warehouse.dataset, beside=True)
+    refresh(beside, location, mode)
+    after = marts.side_by_side(*[beside.read(name) for name in names])
+    known = [warehouse.read(name) if warehouse.exists(name) else beside.read(name).limit(0) for name in names]
+    changes = marts.changes(marts.side_by_side(*known), after).checkpoint()
+    warehouse.adopt(beside)
+    warehouse.register_records(location)
+    return changes
+
+
 def staged_view(warehouse: Warehouse) -> DataFrame:
     """products_stg as declared: the 29 staging columns, without the line lineage."""
     return warehouse.read("products_stg").select(*STAGING_COLUMNS)
