@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     available = _jobs()
     parser = argparse.ArgumentParser(prog="python -m larder", description="Run a larder job.")
     parser.add_argument("job", choices=sorted(available))
-    parser.add_argument("tables", help="folder holding the input Parquet tables")
+    parser.add_argument("tables", help="folder of the input Parquet tables; a dump file for dump_to_marts; the dataset for jobs that only read stored tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--output", help="write the result as Parquet to this path")
     parser.add_argument("--param", action="append", default=[], help="keyword argument name=value")
