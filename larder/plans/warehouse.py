@@ -106,7 +106,9 @@ class Warehouse:
             return TableSpec(self.raw_db, f"{self.dataset}_products")
         if table == "products_stg":
             return TableSpec(self.stg_db, "products_stg", PARTITION_COLUMN)
-        if table in ("staging_rejects", "newest_versions", "category_file_counts"):
+        if table == "newest_versions":
+            return TableSpec(self.stg_db, table, "code_bucket")
+        if table in ("staging_rejects", "batch_log"):
             return TableSpec(self.stg_db, table)
         if table == "fact_products_current":
             return TableSpec(self.marts_db, table, PARTITION_COLUMN)
@@ -263,6 +265,14 @@ class Warehouse:
         self.publish_descriptions(table)
         return self.spark.table(spec.qualified).count()
 
+    def replace_partitions(self, table: str, df: DataFrame) -> None:
+        """Replace those partitions of a stored ``table`` that ``df`` has rows of; the others keep their files."""
+        spec = self.spec(table)
+        writer = df.hint("rebalance", spec.partition_by).write.mode("overwrite").partitionBy(spec.partition_by)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location(spec))
+        self.spark.sql(f"MSCK REPAIR TABLE {spec.qualified}")
+        self.spark.catalog.refreshTable(spec.qualified)
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append ``df`` to ``table`` (created on first use), partitioned like the table."""
         spec = self.spec(table)
