@@ -37,15 +37,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document with the smallest id of each group whose five-word shingles are 80 % alike.
 
-    Documents without an id are kept; of rows that repeat an id, one stays.
+    A missing id counts as smallest.  Rows that repeat an id with another text are documents of
+    their own; of rows that repeat both, one stays.
     """
-    groups = near_duplicate_groups(docs, words=5)
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), words=5)
     path = scratch_path(spark, "kept-documents")
-    groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("__id")).agg(F.count("*").alias("__n")).write.parquet(path)
+    groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("__key")).agg(F.count("*").alias("__n")).write.parquet(path)
     kept = spark.read.parquet(path)
-    single = docs.join(kept.where("__n = 1"), F.col("doc_id") == F.col("__id"), "left_semi")
-    repeated = docs.join(kept.where("__n > 1"), F.col("doc_id") == F.col("__id"), "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).unionByName(docs.where("doc_id IS NULL"))
+    single = docs.join(kept.where("__n = 1"), key == F.col("__key"), "left_semi")
+    repeated = docs.join(kept.where("__n > 1"), key == F.col("__key"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(repeated)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

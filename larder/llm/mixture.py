@@ -54,21 +54,23 @@ def leaf_budgets(leaves: DataFrame, path: list[str], total: float) -> DataFrame:
     return level
 
 
-def mix_sources(docs: DataFrame, seed: int = 1, max_epochs: int = MAX_EPOCHS) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 1, max_epochs: int = MAX_EPOCHS, weights: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs`` (doc_id, text, lang, source) that a mixture of the same size uses.
 
     Sources with a tenth of all words or more form the domain ``major``, the others
     ``minor``.  A source and language weighs the square root of its words, which lifts
-    small ones; the budget is the number of words of the whole input.  Adds ``epochs``,
+    small ones, unless ``weights`` (lang, source, weight) names the target weights; sources
+    that it leaves out, or gives no positive weight, are then unused, and repeated entries
+    add up.  The budget is the number of words of the whole input.  Adds ``epochs``,
     how often the whole document is used, and ``last_words``, how many of its first words
     the unfinished last epoch takes.  Unused documents and those without words are left
-    out.  A null language or source is a group of its own.  Columns of those two names are replaced.
+    out, and every repeated row counts.  A null language or source is a group of its own.  Columns of those two names are replaced.
     """
     kept = [f"`{name}`" for name in docs.columns if name not in ("epochs", "last_words")]
     words = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), ""))
     leaf = ["__domain", "__lang", "__source"]
     name = lambda column: F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit("none"))
-    turn = F.xxhash64(F.lit(seed), "doc_id", F.length("text"))
+    turn = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = docs.withColumns({"__words": words.cast("long"), "__lang": name("lang"), "__source": name("source"), "__turn": turn})
     slim = rows.select("__lang", "__source", "__words", "__turn", F.pmod("__turn", F.lit(SLICES)).alias("__slice")).where("__words > 0")
     path = scratch_path(docs.sparkSession, "mixture-slices")
@@ -82,6 +84,9 @@ def mix_sources(docs: DataFrame, seed: int = 1, max_epochs: int = MAX_EPOCHS) ->
     leaves = leaves.join(sources.select("__source", domain.alias("__domain")), "__source").withColumns(
         {"weight": F.sqrt("words"), "capacity": (F.col("words") * max_epochs).cast("double")}
     )
+    if weights is not None:
+        given = weights.groupBy(name("lang").alias("__lang"), name("source").alias("__source")).agg(F.sum("weight").cast("double").alias("weight"))
+        leaves = leaves.drop("weight").join(given.where("weight > 0 AND NOT isnan(weight)"), ["__lang", "__source"])
     budgets = leaf_budgets(leaves, leaf, total).join(leaves.select(*leaf, "words"), leaf).select(
         "__lang", "__source", F.floor(F.col("budget") / F.col("words")).alias("__epochs"),
         F.floor(F.col("budget") % F.col("words")).alias("__rest"),
@@ -97,17 +102,13 @@ def mix_sources(docs: DataFrame, seed: int = 1, max_epochs: int = MAX_EPOCHS) ->
     rows = rows.where("__words > 0").withColumn("__slice", F.pmod("__turn", F.lit(SLICES)))
     leaf_epochs = plan.groupBy("__lang", "__source").agg(F.first("__epochs").alias("__epochs"), F.max(F.when(F.col("__left") > 0, F.col("__slice"))).alias("__edge"), F.min(F.when(F.col("__left") > 0, F.col("__left"))).alias("__left"))
     rows = rows.join(leaf_epochs, ["__lang", "__source"])
-    edge = rows.where("__slice = __edge").select("__lang", "__source", "__turn", "doc_id", "__words", "__left")
     order = Window.partitionBy("__lang", "__source").orderBy("__turn", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     taken = F.col("__left") - F.coalesce(F.sum("__words").over(order), F.lit(0))
-    edge = edge.withColumn("__taken", F.greatest(F.lit(0), F.least("__words", taken)))
-    edge = edge.groupBy("__lang", "__source", "__turn", F.col("doc_id").alias("__id")).agg(F.max("__taken").alias("__taken"))
-    same = ["__lang", "__source", "__turn"]
-    last = F.when(F.col("__slice") < F.col("__edge"), F.col("__words")).when(F.col("__slice") == F.col("__edge"), F.coalesce("__taken", F.lit(0))).otherwise(0)
+    edge = rows.where("__slice = __edge").withColumn("__last", F.greatest(F.lit(0), F.least("__words", taken)))
+    others = rows.where("__edge IS NULL OR __slice <> __edge").withColumn("__last", F.when(F.col("__slice") < F.col("__edge"), F.col("__words")).otherwise(0))
     return (
-        rows.join(edge.select(*[F.col(c).alias(f"{c}_") for c in same], "__id", "__taken"),
-                  F.expr("__lang = __lang_ AND __source = __source_ AND __turn = __turn_ AND doc_id <=> __id"), "left")
-        .select(*kept, F.col("__epochs").alias("epochs"), last.cast("long").alias("last_words"))
+        others.unionByName(edge)
+        .select(*kept, F.col("__epochs").alias("epochs"), F.col("__last").cast("long").alias("last_words"))
         .where("epochs > 0 OR last_words > 0")
     )
 

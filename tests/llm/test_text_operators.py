@@ -101,6 +101,18 @@ def test_mixture_takes_exact_prefixes(spark):
     assert abs(got.agg(F.sum(F.expr("epochs * n + last_words"))).head()[0] - sum(i % 7 for i in range(300))) <= 4
 
 
+def test_mixture_keeps_the_budget_with_repeated_rows_and_follows_target_weights(spark):
+    rows = [(i % 40 if i % 3 else None, "w " * (1 + i % 5), "en", "abc"[i % 3]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    total = sum(1 + i % 5 for i in range(600))
+    words = F.sum(F.expr("epochs * (length(text) div 2) + last_words"))
+    assert abs(mixture.mix_sources(docs).agg(words).head()[0] - total) <= 3
+    weights = spark.createDataFrame([("en", "a", 1.0), ("en", "b", 2.0), ("en", "b", 1.0), ("en", "c", 0.0), ("en", "new", 5.0)],
+                                    "lang string, source string, weight double")
+    got = {r.source: r.n for r in mixture.mix_sources(docs, weights=weights).groupBy("source").agg(words.alias("n")).collect()}
+    assert got == pytest.approx({"a": total / 4, "b": total * 3 / 4}, abs=2)
+
+
 def test_longest_url_rule_wins(spark):
     made = ["http://M.Example.net/en/1", "http://a.net/x", "http://notnet/", "https://example.com/de/?q", None, "no scheme"]
     rows = spark.createDataFrame([(u,) for u in made], "url string")
