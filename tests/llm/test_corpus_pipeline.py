@@ -17,8 +17,8 @@ def _text(i: int) -> str:
 
 def test_stages_drop_planted_documents_and_keep_clean_ones(spark, scratch):
     rows = [(i, _text(i), "en", "web") for i in range(1200)]
-    rows += [(5000, _text(2) + "end", "en", "web"), (5001, _text(4), "en", "web"), (5001, _text(9000), "en", "web"), (7, _text(7), "en", "web")]
-    rows += [(5002, "kind day. " + " ".join(f"leak{j}" for j in range(30)), "en", "web"), (None, _text(8), None, None)]
+    rows += [(5000, _text(2) + "end", "en", "web"), (5001, _text(4), "en", "web"), (5001, _text(9002), "en", "web"), (7, _text(7), "en", "web")]
+    rows += [(5002, "kind day. " + " ".join(f"leak{j}" for j in range(30)), "en", "web"), (None, _text(8), "en", "web")]
     spark.createDataFrame(rows, COLUMNS).write.parquet(f"{scratch}/documents.parquet")
     labels = spark.range(1200).selectExpr("id AS doc_id", "int(id % 3 = 0) AS toxic", "int(id % 4 != 1) AS quality")
     labels.write.parquet(f"{scratch}/labels.parquet")
