@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from larder.functions import blank_to_null, first_non_blank
 from larder.plans import staging
 from larder.schema import PARTITION_COLUMN, STAGING_COLUMNS
+from larder.streaming.sources import state_partitions
+
+#: Partitions of the count state, which holds one row per source file.
+COUNT_PARTITIONS = 2
 
 
 def staged_rows(records: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def run_record_counts(records: DataFrame, output_path: str, checkpoint: str, ava
     row twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        batch.coalesce(1).write.mode("overwrite").parquet(output_path)
 
     query = (
         record_counts(records)
@@ -74,7 +78,8 @@ def run_record_counts(records: DataFrame, output_path: str, checkpoint: str, ava
     )
     if available_now:
         query = query.trigger(availableNow=True)
-    started = query.start()
+    with state_partitions(records.sparkSession, COUNT_PARTITIONS):
+        started = query.start()
     if available_now:
         started.awaitTermination()
     return started
