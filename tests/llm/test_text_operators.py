@@ -129,6 +129,14 @@ def test_path_rules_do_not_judge_the_rest_of_a_host(spark, scratch):
     assert all(verdicts[u] == "allow" for u in made if "com/it" in u or "org/it" in u)
 
 
+def test_addresses_without_a_rule_are_judged_by_what_rules_say_of_their_section(spark, scratch):
+    made = [f"http://h{i % 7}.example.{end}/{i}" for i in range(60) for end in ("com/de", "org/fr", "net/it", "org/de", "com/fr")]
+    spark.createDataFrame(list(enumerate(made)), "page_id bigint, url string").write.parquet(f"{scratch}/pages.parquet")
+    verdicts = {made[r.page_id]: (r.rule, r.verdict) for r in urls.page_url_verdicts(spark, scratch).collect()}
+    assert {verdicts[u] for u in made if "org/de" in u} == {(None, "block")}
+    assert {verdicts[u] for u in made if "com/fr" in u} == {(None, "allow")}
+
+
 def test_quotes_order_a_thread(spark):
     # Made-up chat messages.
     rows = [(1, 1, "Hi there"), (1, 2, "> Hi there\nHello!"), (1, 3, "> > Hi there\n> hello\nBye"), (1, 4, None), (2, 1, "> Hi there\nno")]
