@@ -137,3 +137,10 @@ def test_context_lists_equal_the_single_retrievals(request, spark, which):
             listed[r.question_id] += chars[r.item_id]
         assert {q: r[f"{preset[:-1]}_ids"] for q, r in got.items()} == lists
     assert {q: r.context_chars for q, r in got.items()} == listed
+
+
+def test_many_questions_are_scored_in_slices_of_bounded_size(spark):
+    questions = spark.range(9_000).withColumnRenamed("id", "question_id")
+    slices = similarity._query_slices(questions, 9_000, 1024, similarity.DEFAULT_MAX_BROADCAST_BYTES)
+    sizes = [part.count() for part in slices]
+    assert sum(sizes) == 9_000 and max(sizes) * 1024 * 8 <= 32 << 20
