@@ -31,7 +31,7 @@ Wanted = Mapping[str, tuple[int | None, float | None]]
 
 PAIR_SCHEMA = "kind string, question_id bigint, item_id bigint, score double"
 #: Scores computed by one matrix product inside a task.
-BLOCK_SCORES = 1 << 22
+BLOCK_SCORES = 1 << 20
 #: Upper bound on the broadcast query slice (float64 unit vectors plus ids).  Every Python worker of an
 #: executor holds its own copy, and the best items of each of its queries.
 DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
