@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +36,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int =
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "y")
 
 
-def gather(sample: DataFrame, encode: Callable[[pa.Array], list[bytes]]) -> list[tuple[bytes, int]]:
-    """Encode the texts of a bounded sample in tasks and bring (features, y) to the driver."""
+def gather(sample: DataFrame, encode: Callable[[pa.Array], list[bytes]]) -> list[tuple[pa.Buffer, int]]:
+    """Encode the texts of a bounded sample in tasks and bring (features, y) to the driver, in sorted order.
+
+    The features stay in the Arrow buffers that they arrive in; no row is copied.
+    """
     ship_package(sample.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,8 +49,9 @@ def gather(sample: DataFrame, encode: Callable[[pa.Array], list[bytes]]) -> list
                 [pa.array(encode(batch.column("text")), pa.binary()), batch.column("y")], ["x", "y"]
             )
 
-    rows = [(bytes(r.x), r.y) for r in sample.mapInArrow(run, "x binary, y int").collect()]
-    return sorted(rows)
+    rows = sample.mapInArrow(run, "x binary, y int").toArrow()
+    order = pc.sort_indices(rows, [("x", "ascending"), ("y", "ascending")])
+    return [(rows["x"][i].as_buffer(), rows["y"][i].as_py()) for i in order.to_pylist()]
 
 
 def add_columns(

@@ -101,7 +101,10 @@ def mix_sources(docs: DataFrame, seed: int = 1, max_epochs: int = MAX_EPOCHS, we
 
     rows = rows.where("__words > 0").withColumn("__slice", F.pmod("__turn", F.lit(SLICES)))
     leaf_epochs = plan.groupBy("__lang", "__source").agg(F.first("__epochs").alias("__epochs"), F.max(F.when(F.col("__left") > 0, F.col("__slice"))).alias("__edge"), F.min(F.when(F.col("__left") > 0, F.col("__left"))).alias("__left"))
-    rows = rows.join(leaf_epochs, ["__lang", "__source"])
+    # Written, so that the planner knows how small it is and does not shuffle the documents for the join.
+    path = scratch_path(docs.sparkSession, "mixture-leaves")
+    leaf_epochs.write.parquet(path)
+    rows = rows.join(docs.sparkSession.read.parquet(path), ["__lang", "__source"])
     order = Window.partitionBy("__lang", "__source").orderBy("__turn", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     taken = F.col("__left") - F.coalesce(F.sum("__words").over(order), F.lit(0))
     edge = rows.where("__slice = __edge").withColumn("__last", F.greatest(F.lit(0), F.least("__words", taken)))

@@ -113,6 +113,18 @@ def test_mixture_keeps_the_budget_with_repeated_rows_and_follows_target_weights(
     assert got == pytest.approx({"a": total / 4, "b": total * 3 / 4}, abs=2)
 
 
+def test_mixture_does_not_shuffle_whole_documents(spark):
+    docs = spark.range(30000).selectExpr("id AS doc_id", "repeat('w ', 1 + int(id % 9)) AS text", "'en' AS lang", "string(id % 3) AS source")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "16KB")
+    try:
+        plan = mixture.mix_sources(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_longest_url_rule_wins(spark):
     made = ["http://M.Example.net/en/1", "http://a.net/x", "http://notnet/", "https://example.com/de/?q", None, "no scheme"]
     rows = spark.createDataFrame([(u,) for u in made], "url string")
