@@ -10,8 +10,8 @@ kind over what the tasks kept.
 
 The broadcast slice holds at most ``max_broadcast_bytes`` of query vectors;
 more queries are processed as several slices, one scoring pass each.  A task
-holds that slice, a block of ``BLOCK_SCORES`` scores, and ``k`` items for each
-query and kind.
+holds that slice, one Arrow batch of items, a block of ``BLOCK_ITEMS`` times
+``BLOCK_QUERIES`` scores, and ``k`` items for each query and kind.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +31,9 @@ from larder.session import ship_package
 Wanted = Mapping[str, tuple[int | None, float | None]]
 
 PAIR_SCHEMA = "kind string, question_id bigint, item_id bigint, score double"
-#: Scores computed by one matrix product inside a task.
-BLOCK_SCORES = 1 << 20
-#: Upper bound on the broadcast query slice (float64 unit vectors plus ids).  Every Python worker of an
+#: Items and queries of one matrix product inside a task.
+BLOCK_ITEMS, BLOCK_QUERIES = 1024, 256
+#: Upper bound on the broadcast query slice (vectors of at most float64 plus ids).  Every Python worker of an
 #: executor holds its own copy, and the best items of each of its queries.
 DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
 
@@ -62,8 +63,19 @@ class _RunningBest:
         self.queries, self.items, self.scores = queries[place < self.k], items[kept], scores[kept]
 
 
-def _pairs(kind: str, qids: np.ndarray, queries: np.ndarray, items: np.ndarray, scores: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"kind": kind, "question_id": qids[queries], "item_id": items, "score": scores})
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one length as rows, in their own number type; missing values become NaN."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def _query_vectors(queries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of a slice of queries."""
+    rows = queries.select("question_id", "embedding").toArrow()
+    return rows["question_id"].to_numpy(), _matrix(rows["embedding"].combine_chunks())
+
+
+def _pairs(kind: str, qids: np.ndarray, items: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"kind": pa.repeat(kind, len(qids)), "question_id": qids, "item_id": items, "score": scores})
 
 
 def _scorer(broadcast, wanted: Wanted, probes=None):
@@ -73,32 +85,39 @@ def _scorer(broadcast, wanted: Wanted, probes=None):
     item is scored only against the queries that probe its cluster.  Scores are rounded to
     12 decimals: equal vectors can differ in the last bit between blocks, and must tie.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        qids, qmat = broadcast.value
-        best = {kind: _RunningBest(len(qids), k) for kind, (k, _) in wanted.items() if k is not None}
-        chunk = max(1, BLOCK_SCORES // len(qids))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        qids, vectors = broadcast.value
+        blocks = [slice(start, start + BLOCK_QUERIES) for start in range(0, len(qids), BLOCK_QUERIES)]
+        best = {kind: [_RunningBest(len(qids[block]), k) for block in blocks] for kind, (k, _) in wanted.items() if k is not None}
+        groups = ["kind"] if probes is None else ["kind", "cluster"]
         for batch in batches:
-            for start in range(0, len(batch), chunk):
-                part = batch.iloc[start:start + chunk]
-                groups = ["kind"] if probes is None else ["kind", "cluster"]
-                for key, rows in part.groupby(groups):
-                    columns = np.arange(len(qids)) if probes is None else np.flatnonzero(probes.value[:, key[1]])
-                    if not columns.size:
-                        continue
-                    (k, threshold), items = wanted[key[0]], rows["item_id"].to_numpy(dtype=np.int64)
-                    asked = qmat if probes is None else qmat[columns]
-                    scores = np.round(_unit_rows(np.stack(rows["embedding"].to_numpy())) @ asked.T, 12)
-                    least = np.full(len(columns), -np.inf if threshold is None else threshold)
-                    if k is not None:
-                        least = np.maximum(least, best[key[0]].floor[columns])
-                    row, column = np.nonzero(scores >= least)
-                    found = columns[column], items[row], scores[row, column]
-                    if k is None:
-                        yield _pairs(key[0], qids, *found)
-                    else:
-                        best[key[0]].add(*found)
+            for start in range(0, len(batch), BLOCK_ITEMS):
+                part = batch.slice(start, BLOCK_ITEMS)
+                ids, units = part["item_id"].to_numpy(), _unit_rows(_matrix(part["embedding"]))
+                places = part.select(groups).to_pandas().groupby(groups).indices
+                for n, block in enumerate(blocks):
+                    asked = _unit_rows(vectors[block])
+                    for key, rows in places.items():
+                        kind = key if probes is None else key[0]
+                        columns = np.arange(len(asked)) if probes is None else np.flatnonzero(probes.value[block, key[1]])
+                        if not columns.size:
+                            continue
+                        k, threshold = wanted[kind]
+                        scores = np.round(units[rows] @ asked[columns].T, 12)
+                        least = np.full(len(columns), -np.inf if threshold is None else threshold)
+                        if k is not None:
+                            least = np.maximum(least, best[kind][n].floor[columns])
+                        row, column = np.nonzero(scores >= least)
+                        if not row.size:
+                            continue
+                        found = columns[column], ids[rows[row]], scores[row, column]
+                        if k is None:
+                            yield _pairs(kind, qids[block][found[0]], *found[1:])
+                        else:
+                            best[kind][n].add(*found)
         for kind, kept in best.items():
-            yield _pairs(kind, qids, kept.queries, kept.items, kept.scores)
+            for block, of in zip(blocks, kept):
+                yield _pairs(kind, qids[block][of.queries], of.items, of.scores)
 
     return run
 
@@ -145,11 +164,8 @@ def cosine_best_by_kind(
     items = items.where(F.col("kind").isin(*wanted)).select("item_id", "embedding", "kind")
     found = None
     for block in _query_slices(queries, n_queries, dim, max_broadcast_bytes):
-        rows = block.select("question_id", "embedding").collect()
-        qids = np.array([r.question_id for r in rows], dtype=np.int64)
-        qmat = _unit_rows([r.embedding for r in rows])
-        broadcast = spark.sparkContext.broadcast((qids, qmat))
-        part = items.mapInPandas(_scorer(broadcast, wanted), PAIR_SCHEMA)
+        broadcast = spark.sparkContext.broadcast(_query_vectors(block))
+        part = items.mapInArrow(_scorer(broadcast, wanted), PAIR_SCHEMA)
         found = part if found is None else found.unionByName(part)
     return _rank(found, wanted)
 
@@ -266,10 +282,8 @@ def approx_cosine_top_k(
 
     found = None
     for block in _query_slices(queries, n_queries, dim, max_broadcast_bytes):
-        rows = block.select("question_id", "embedding").collect()
-        qids = np.array([r.question_id for r in rows], dtype=np.int64)
-        qmat = _unit_rows([r.embedding for r in rows])
-        angle = np.arccos(np.clip(qmat @ centers.T, -1.0, 1.0))
+        qids, vectors = _query_vectors(block)
+        angle = np.arccos(np.clip(_unit_rows(vectors) @ centers.T, -1.0, 1.0))
         bound = np.cos(np.maximum(0.0, angle - radius[None, :]))
         bound[:, sizes == 0] = -np.inf
         order = np.argsort(-bound, axis=1)
@@ -283,8 +297,8 @@ def approx_cosine_top_k(
         if threshold is not None:
             take &= bound >= threshold
         take[:, sizes == 0] = False
-        q_b = spark.sparkContext.broadcast((qids, qmat))
-        first = assigned.mapInPandas(
+        q_b = spark.sparkContext.broadcast((qids, vectors))
+        first = assigned.mapInArrow(
             _scorer(q_b, wanted, spark.sparkContext.broadcast(take)), PAIR_SCHEMA
         ).checkpoint(eager=True)
         part = first
@@ -297,7 +311,7 @@ def approx_cosine_top_k(
                 more &= bound >= threshold
             more[:, sizes == 0] = False
             if more.any():
-                second = assigned.mapInPandas(
+                second = assigned.mapInArrow(
                     _scorer(q_b, wanted, spark.sparkContext.broadcast(more)), PAIR_SCHEMA
                 )
                 part = first.unionByName(second)

@@ -81,6 +81,8 @@ def assistant_context(questions: DataFrame, items: DataFrame) -> DataFrame:
     """
     usable = items.where(is_usable_vector("embedding", EMBEDDING_DIM))
     found = cosine_best_by_kind(usable_questions(questions), usable, {kind: (k, least) for kind, k, least in PRESETS.values()})
+    # The join below reads the finds several times; their search runs once.
+    found = found.checkpoint(eager=True)
     # Some items, such as the main tables, belong to very many questions.
     sizes = items.select("item_id", F.char_length("content").alias("chars"))
     found = split_hot_join(found, sizes, ["item_id"], spread="question_id")

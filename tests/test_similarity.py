@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -144,3 +147,19 @@ def test_many_questions_are_scored_in_slices_of_bounded_size(spark):
     slices = similarity._query_slices(questions, 9_000, 1024, similarity.DEFAULT_MAX_BROADCAST_BYTES)
     sizes = [part.count() for part in slices]
     assert sum(sizes) == 9_000 and max(sizes) * 1024 * 8 <= 32 << 20
+
+
+def test_a_task_hands_over_its_finds_in_small_batches():
+    made = np.random.default_rng(2)
+    vectors = made.normal(size=(1_500, 8)).astype(np.float32)
+    items = pa.RecordBatch.from_pydict({"item_id": np.arange(3_000), "embedding": list(made.normal(size=(3_000, 8))), "kind": ["a", "b"] * 1_500})
+    batches = list(similarity._scorer(SimpleNamespace(value=(np.arange(1_500), vectors)), {"a": (5, None), "b": (None, 0.5)})([items]))
+    found = pa.Table.from_batches(batches)
+    assert max(len(b) for b, kind in ((b, b["kind"][0].as_py()) for b in batches) if kind == "a") <= 5 * similarity.BLOCK_QUERIES
+    assert max(len(b) for b in batches) <= similarity.BLOCK_ITEMS * similarity.BLOCK_QUERIES
+    assert found["kind"].to_pylist().count("a") == 5 * 1_500
+
+
+def test_context_searches_the_items_once(spark, sf_tiny):
+    plan = jobs.assistant_context(spark, sf_tiny)._jdf.queryExecution().toString()
+    assert "MapIn" not in plan
