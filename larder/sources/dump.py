@@ -1,8 +1,8 @@
 """The product dump: read the gzip tab-separated file, project it, write the raw CSV folder.
 
 A gzip file cannot be split, so one task reads it; the rows are spread over
-``partitions`` tasks right after the read, and the raw folder is written as
-that many CSV parts, which later scans read in parallel.
+tasks right after the read, one for every ``PART_BYTES`` of the dump, and the raw
+folder is written as that many CSV parts, which later scans read in parallel.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ NEEDED_DUMP_COLUMNS = [(DUMP_HEADER_NAMES.get(src, src), raw) for src, raw in SO
 MODE_ROWS = {"sample": 250_000, "full": 1_500_000}
 #: Largest remainder taken with a top-k (a bounded buffer per task); more is numbered instead.
 TOP_K_MAX_ROWS = 100_000
+#: Compressed bytes of the dump for each raw CSV file.  Quoted fields may span lines, so one task has to
+#: read a whole file.
+PART_BYTES = 16 << 20
 
 
 class MissingColumnsError(ValueError):
@@ -132,6 +135,12 @@ def raw_location(root: str, dataset: str, mode: str) -> str:
     return f"{root.rstrip('/')}/raw/{dataset}/{mode}/processing"
 
 
+def _parts(spark: SparkSession, dump_path: str) -> int:
+    """Number of raw files for a dump: at least one per core, more for a large dump."""
+    size = spark.read.format("binaryFile").load(dump_path).agg(F.sum("length")).head()[0]
+    return max(spark.sparkContext.defaultParallelism, -(-size // PART_BYTES))
+
+
 def ingest_dump(
     spark: SparkSession,
     dump_path: str,
@@ -155,7 +164,7 @@ def ingest_dump(
     if numbered:
         rows = rows.withColumn(SOURCE_LINE, F.monotonically_increasing_id() + 1)
     target = raw_location(root, dataset, mode)
-    write_raw_csv(rows, target, overwrite=overwrite)
+    write_raw_csv(rows, target, overwrite=overwrite, partitions=_parts(spark, dump_path))
     return target
 
 

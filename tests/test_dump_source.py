@@ -119,3 +119,13 @@ def test_raw_table_replaces_a_view_of_the_same_name(spark, scratch):
     )
     dump.write_raw_csv(full, out, overwrite=True, partitions=1)
     assert register_raw_table(spark, out, "raw_ext.view_then_table").count() == 1
+
+
+def test_a_larger_dump_makes_more_raw_files(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "dump.csv.gz")
+    _write_dump(path, HEADER, [_row(str(n), "Tea") for n in range(500)])
+    files = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(dump, "PART_BYTES", -(-os.path.getsize(path) // files))
+    folder = dump.ingest_dump(spark, path, scratch)
+    assert len([name for name in os.listdir(folder) if name.endswith(".csv")]) > files / 2
+    assert spark.read.csv(folder, header=True).count() == 500
